@@ -232,3 +232,99 @@ def shap_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 def top_contributions(spark: SparkSession, root: str) -> DataFrame:
     return scoring.top_contributions(_tx(spark, root), latest_model(spark, root))
+
+
+# ---- encoding and sampling ------------------------------------------------------
+
+
+def _all_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table with categories and labels, written once to the checkpoint folder."""
+    from txnrisk.session import materialize
+
+    return materialize(features.build_feature_table_full(_tx(spark, root)))
+
+
+def _labelled_features(spark: SparkSession, root: str, feats: DataFrame | None = None) -> DataFrame:
+    from txnrisk.operators.encoding import fit_rows
+
+    return fit_rows(feats if feats is not None else features.build_feature_table_full(_tx(spark, root)))
+
+
+def _preprocessor(spark: SparkSession, root: str, feats: DataFrame | None = None):
+    from txnrisk.operators.encoding import fit_preprocessor
+
+    return fit_preprocessor(_labelled_features(spark, root, feats))
+
+
+def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import category_vocabulary as vocab
+
+    rows = cleaning.distinct_transactions(_tx(spark, root)).filter("timestamp IS NOT NULL AND is_fraud IS NOT NULL")
+    return vocab(rows)
+
+
+def scaler_statistics(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import scaler_statistics as stats
+
+    return stats(_labelled_features(spark, root))
+
+
+def feature_slot_names(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import feature_slot_names as names
+
+    return names(_preprocessor(spark, root), spark)
+
+
+def standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import standard_scale as scale
+
+    feats = _all_features(spark, root)
+    return scale(feats, _preprocessor(spark, root, feats))
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import one_hot_encode as onehot
+
+    feats = _all_features(spark, root)
+    return onehot(feats, _preprocessor(spark, root, feats))
+
+
+def assembled_features(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.encoding import assemble_features
+
+    feats = _all_features(spark, root)
+    return assemble_features(feats, _preprocessor(spark, root, feats))
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.sampling import stratified_split as split
+
+    return split(_labelled_features(spark, root))
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.sampling import stratified_folds as folds
+
+    return folds(_labelled_features(spark, root))
+
+
+def _labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return assembled_features(spark, root).filter("is_fraud IS NOT NULL")
+
+
+def minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.sampling import minority_neighbours as nbrs
+
+    return nbrs(_labelled_vectors(spark, root))
+
+
+def approx_minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.sampling import approx_minority_neighbours as nbrs
+
+    return nbrs(_labelled_vectors(spark, root))
+
+
+def smote_resample(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.operators.sampling import smote_resample as smote
+
+    return smote(_labelled_vectors(spark, root))

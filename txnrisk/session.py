@@ -39,3 +39,20 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of `job` under the checkpoint root."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(checkpoint_root(spark), job, run_id)
+
+
+def materialize(df):
+    """Cut lineage: write `df` once to the session's checkpoint folder and read it back.
+
+    Used where a job reads the same intermediate several times (statistics,
+    then the rows).  A reliable checkpoint survives executor loss; the folder
+    comes from `spark.checkpoint.dir`.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get(CHECKPOINT_KEY, None)
+        if not root:
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at shared storage")
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
