@@ -328,3 +328,20 @@ def smote_resample(spark: SparkSession, root: str) -> DataFrame:
     from txnrisk.operators.sampling import smote_resample as smote
 
     return smote(_labelled_vectors(spark, root))
+
+
+# ---- CSV exchange -------------------------------------------------------------------
+
+
+def ingest_transaction_csv(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.sources.csv_files import ingest_transaction_csv as ingest
+
+    return ingest(read_table(spark, root, "txn_csv_lines"))
+
+
+def export_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write every transaction row as CSV under a fresh job folder and read it back."""
+    from txnrisk.session import job_folder
+    from txnrisk.sources.csv_files import export_transactions_csv as export
+
+    return export(_tx(spark, root), job_folder(spark, "export_transactions_csv"))

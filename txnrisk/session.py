@@ -21,7 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at shared storage")
+        # The warehouse is the session's other shared location for tables.
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "txnrisk-checkpoints")
     return root
 
 
@@ -51,8 +52,5 @@ def materialize(df):
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        root = spark.conf.get(CHECKPOINT_KEY, None)
-        if not root:
-            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at shared storage")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
