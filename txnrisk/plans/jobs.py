@@ -8,6 +8,7 @@ Parquet dataset per table.  The work itself lives in `txnrisk.operators`,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning, features, metrics, profile, rules
 from txnrisk.operators.trees import TreeModel, load_tree_model
@@ -345,3 +346,82 @@ def export_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
     from txnrisk.sources.csv_files import export_transactions_csv as export
 
     return export(_tx(spark, root), job_folder(spark, "export_transactions_csv"))
+
+
+# ---- generation and training -------------------------------------------------------
+
+
+def generate_labelled_transactions(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.plans.synth import generate_like
+
+    return generate_like(_tx(spark, root), _homes(spark, root))
+
+
+def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """One setting of the search space on SMOTE-balanced training rows; test rows scored."""
+    from txnrisk.plans import training
+    from txnrisk.session import job_folder
+
+    data = training.prepare_training(_tx(spark, root), fit_on="labelled")
+    model = training.gbt(training.DEFAULT_SETTING).fit(data.train)
+    model.write().overwrite().save(f"{job_folder(spark, 'train_boosted_trees')}/model")
+    return training.holdout_scores(model, data)
+
+
+def randomized_search(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.plans import training
+    from txnrisk.session import job_folder
+
+    data = training.prepare_training(_tx(spark, root), fit_on="labelled")
+    table, best = training.randomized_search(data)
+    folder = job_folder(spark, "randomized_search")
+    table.write.mode("overwrite").parquet(f"{folder}/search")
+    training.gbt(best).fit(data.train).write().overwrite().save(f"{folder}/model")
+    return spark.read.parquet(f"{folder}/search")
+
+
+def baseline_models(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.plans import training
+
+    return training.baseline_models(training.prepare_training(_tx(spark, root), fit_on="labelled"))
+
+
+def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.plans import training
+    from txnrisk.session import job_folder
+
+    return training.train_fraud_model(_tx(spark, root), job_folder(spark, "train_fraud_model"))
+
+
+def save_load_model_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Save encoder, model and threshold together, reload them and rescore the test rows.
+
+    Returns each test row's probability from the trained model and from the
+    reloaded bundle, with the threshold decision of each.
+    """
+    from txnrisk.operators.encoding import assemble_features
+    from txnrisk.plans import training
+    from txnrisk.session import job_folder
+
+    data = training.prepare_training(_tx(spark, root), fit_on="train")
+    model = training.gbt(training.DEFAULT_SETTING).fit(data.train)
+    before = training.holdout_scores(model, data)
+    threshold = metrics.optimal_threshold(
+        before.select(F.lit("m").alias("model_version"), "is_fraud", F.col("fraud_probability").alias("score"))
+    ).first()["threshold"]
+    folder = job_folder(spark, "model_bundle")
+    training.save_bundle(spark, folder, data.preprocessor, model, threshold)
+    bundle = training.load_bundle(spark, folder)
+    feats = features.build_feature_table_full(_tx(spark, root)).join(
+        data.test.select("transaction_id"), "transaction_id", "left_semi"
+    )
+    again = training.fraud_probability(bundle.model, training.to_vectors(assemble_features(feats, bundle.preprocessor)))
+    return before.join(again.select("transaction_id", F.col("fraud_probability").alias("reloaded_probability")),
+                       "transaction_id").select(
+        "transaction_id",
+        "is_fraud",
+        "fraud_probability",
+        "reloaded_probability",
+        F.lit(bundle.threshold).alias("threshold"),
+        (F.col("reloaded_probability") >= F.lit(bundle.threshold)).cast("int").alias("decision"),
+    )
