@@ -42,9 +42,14 @@ def amount_ratio(amount: Column, mean: Column) -> Column:
     return F.try_divide(amount, mean + F.lit(RATIO_EPSILON))
 
 
-def overall_mean_amount(rows: DataFrame, amount_col: str = "transaction_amount") -> Column:
-    """Mean non-null amount of `rows`, as a scalar subquery evaluated once."""
-    return rows.agg(F.avg(amount_col)).scalar()
+def overall_mean_amount(transactions: DataFrame, amount_col: str = "transaction_amount") -> Column:
+    """Mean non-null amount of the distinct timed transactions, as a scalar subquery.
+
+    Only (id, amount) of timed rows are shuffled to remove repeats, so the
+    scalar never re-runs the history windows.
+    """
+    rows = transactions.filter(F.col("timestamp").isNotNull()).select("transaction_id", amount_col)
+    return rows.dropDuplicates(["transaction_id"]).agg(F.avg(amount_col)).scalar()
 
 
 def history_frame(transactions: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, ranges=(FREQUENCY_24H,)) -> DataFrame:
@@ -90,7 +95,7 @@ def build_feature_table(
     """
     seq = history_frame(transactions, bucket_us)
     if fill_mean is None:
-        fill = overall_mean_amount(seq)
+        fill = overall_mean_amount(transactions)
     elif isinstance(fill_mean, Column):
         fill = fill_mean
     else:
@@ -108,7 +113,7 @@ def build_feature_table(
 def build_feature_table_full(transactions: DataFrame, fill_mean=None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """`build_feature_table` keeping the categorical columns and the label for encoding."""
     seq = history_frame(transactions, bucket_us)
-    fill = overall_mean_amount(seq) if fill_mean is None else (
+    fill = overall_mean_amount(transactions) if fill_mean is None else (
         fill_mean if isinstance(fill_mean, Column) else F.lit(float(fill_mean)))
     feats = feature_columns(seq, fill)
     return feats.select(

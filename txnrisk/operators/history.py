@@ -149,15 +149,18 @@ def sequence_features(
     u = u.withColumns({**own_cols, **range_cols})
     own_rows = u.filter(is_own)
 
-    # One summary row per non-empty (keys, bucket).
-    summary = own_rows.groupBy(*keys, "_b").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(amt).alias("_na"),
-        F.sum(amt).alias("_sa"),
+    # One summary row per non-empty (keys, bucket).  It aggregates the same
+    # shuffled frame as the rows (own rows picked by condition rather than by a
+    # filter), so both branches share one exchange and the input is read once.
+    own_amt = F.when(is_own, amt)
+    summary = u.groupBy(*keys, "_b").agg(
+        F.count_if(is_own).alias("_n"),
+        F.count(own_amt).alias("_na"),
+        F.sum(own_amt).alias("_sa"),
         F.max(F.when(F.col("_rn_desc") == 1, F.col("_us"))).alias("_last_us"),
         F.max(F.when(F.col("_rn_desc") == 1, F.struct(amt.alias("v")))).alias("_last_a"),
         F.max(F.when(F.col("_rn_desc") == 2, F.struct(amt.alias("v")))).alias("_last2_a"),
-    )
+    ).filter(F.col("_n") > 0)
     per_key = Window.partitionBy(*keys)
     before = per_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     ordered = per_key.orderBy("_b")

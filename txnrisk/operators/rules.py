@@ -28,6 +28,7 @@ from txnrisk.operators.cleaning import distinct_transactions
 from txnrisk.operators.features import merchant_sequences
 from txnrisk.operators.history import DEFAULT_BUCKET_US, gap_seconds, mean_of, sequence_features
 from txnrisk.operators.ranking import bucketed_rank, exact_quantiles
+from txnrisk.session import materialize
 
 
 def with_home_country(rows: DataFrame, user_homes: DataFrame) -> DataFrame:
@@ -226,7 +227,8 @@ def scenario_score(transactions: DataFrame, user_homes: DataFrame, seed: int = S
 
 def percentile_labels(transactions: DataFrame, user_homes: DataFrame, fraud_ratio: float = FRAUD_RATIO) -> DataFrame:
     """Label every row whose score reaches the (1 - ratio) quantile, ties included."""
-    g = gated(scenario_flags(transactions, user_homes)).select("transaction_id", "scenario_score")
+    # The scores are read twice (cutoff, then labels): write the narrow table once.
+    g = materialize(gated(scenario_flags(transactions, user_homes)).select("transaction_id", "scenario_score"))
     cutoff = score_cutoff(g, fraud_ratio)
     return g.select(
         "transaction_id",
@@ -248,7 +250,7 @@ def percentile_labels_exact(
     The rank is computed in (score, hashed-draw bucket) partitions, so the
     result never depends on one task holding all rows.
     """
-    g = gated(scenario_flags(transactions, user_homes), seed).select("transaction_id", "scenario_score")
+    g = materialize(gated(scenario_flags(transactions, user_homes), seed).select("transaction_id", "scenario_score"))
     g = g.withColumn("_u", uniform("exact", "transaction_id", seed))
     g = g.withColumn("_ub", F.floor(F.col("_u") * F.lit(float(1 << levels))).cast("int"))
     g = g.withColumn("_grp", F.lit(0))
@@ -276,7 +278,11 @@ def label_transactions(
     seed: int = SEED,
 ) -> DataFrame:
     """Ungated flags, scenario score and the noisy percentile label per transaction."""
-    g = gated(scenario_flags(transactions, user_homes), seed)
+    g = materialize(
+        gated(scenario_flags(transactions, user_homes), seed).select(
+            "transaction_id", "high", "location", "hour", "rapid", "scenario_score"
+        )
+    )
     cutoff = score_cutoff(g, fraud_ratio)
     label = (F.col("scenario_score") >= cutoff).cast("int")
     flip = uniform("noise", "transaction_id", seed) < F.lit(noise)
