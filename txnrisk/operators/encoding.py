@@ -184,3 +184,42 @@ _FEATURES_WITH_LABEL = """
 (SELECT f.*, l.is_fraud FROM ({features}) f
  JOIN (SELECT DISTINCT transaction_id, is_fraud FROM transactions) l USING (transaction_id))
 """
+
+
+def _labelled_features_sql() -> str:
+    from txnrisk.operators.features import BUILD_FEATURE_TABLE_SQL
+
+    return (
+        "SELECT b.*, l.is_fraud FROM (" + BUILD_FEATURE_TABLE_SQL + ") b "
+        "JOIN (SELECT DISTINCT transaction_id, is_fraud FROM transactions) l USING (transaction_id) "
+        "WHERE l.is_fraud IS NOT NULL"
+    )
+
+
+def _scaler_sql() -> str:
+    parts = []
+    for i, c in enumerate(NUMERIC_FEATURES):
+        parts.append(
+            f"SELECT {i} AS slot, '{c}' AS feature, count({c}) AS count, avg({c}) AS mean, "
+            f"stddev_pop({c}) AS std, CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1.0 "
+            f"ELSE stddev_pop({c}) END AS scale FROM f"
+        )
+    return "WITH f AS (" + _labelled_features_sql() + ")\n" + "\nUNION ALL ".join(parts)
+
+
+SCALER_STATISTICS_SQL = _scaler_sql()
+
+FEATURE_SLOT_NAMES_SQL = """
+WITH v AS (""" + CATEGORY_VOCABULARY_SQL + """),
+o AS (SELECT * FROM (VALUES ('transaction_type', 0), ('merchant_category', 1), ('device_used', 2),
+                             ('location_country', 3)) o(column_name, col_order)),
+c AS (SELECT v.column_name, v.value, v.position, o.col_order FROM v JOIN o USING (column_name)),
+n AS (SELECT * FROM (VALUES (0, 'transaction_amount'), (1, 'hour_of_day'), (2, 'day_of_week'),
+                             (3, 'time_since_last_transaction_user'), (4, 'transaction_frequency_last_24h_user'),
+                             (5, 'user_avg_amount_history'), (6, 'amount_deviation_from_avg')) n(slot, feature))
+SELECT CAST(slot AS INTEGER) AS slot, feature, feature AS source_column, CAST(NULL AS VARCHAR) AS category FROM n
+UNION ALL
+SELECT CAST(7 + row_number() OVER (ORDER BY col_order, position) - 1 AS INTEGER) AS slot,
+       column_name || '_' || value AS feature, column_name AS source_column, value AS category
+FROM c
+"""
