@@ -107,7 +107,10 @@ def classification_report(scored: DataFrame, threshold: float = DEFAULT_THRESHOL
         )
 
     col = F.col
-    wavg = lambda a, b: ratio_or_zero(a * col("s0") + b * col("s1"), col("n"))
+
+    def wavg(a, b):
+        return ratio_or_zero(a * col("s0") + b * col("s1"), col("n"))
+
     rows = F.array(
         row("0", col("p0"), col("r0"), col("f0"), col("s0")),
         row("1", col("p1"), col("r1"), col("f1"), col("s1")),
