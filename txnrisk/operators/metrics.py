@@ -123,7 +123,10 @@ def classification_report(scored: DataFrame, threshold: float = DEFAULT_THRESHOL
 
 def roc_auc(scored: DataFrame, group=GROUP) -> DataFrame:
     """Exact ROC area per group: pairs ranked correctly, ties half; null for one class."""
-    cv = curve(scored, group)
+    return roc_from_curve(curve(scored, group), group)
+
+
+def roc_from_curve(cv: DataFrame, group=GROUP) -> DataFrame:
     # Negatives strictly below a score: all negatives minus those at or above it.
     below = F.col("negatives") - F.col("fp")
     credit = F.col("pos").cast("double") * (below.cast("double") + F.lit(0.5) * F.col("neg").cast("double"))
@@ -185,20 +188,26 @@ def pr_auc(scored: DataFrame, group=GROUP) -> DataFrame:
     counts are the running totals less the threshold's own rows; for the
     highest threshold it is the end point with precision 1.
     """
-    cv = curve(scored, group).filter(F.col("positives") > 0)
+    return pr_from_curve(curve(scored, group), scored.select(*group).distinct(), group)
+
+
+def pr_from_curve(cv: DataFrame, versions: DataFrame, group=GROUP) -> DataFrame:
+    cv = cv.filter(F.col("positives") > 0)
     tp_prev = F.col("tp") - F.col("pos")
     fp_prev = F.col("fp") - F.col("neg")
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     prec_prev = F.when(tp_prev + fp_prev == 0, F.lit(1.0)).otherwise(tp_prev / (tp_prev + fp_prev))
     area = (F.col("pos") / F.col("positives")) * (prec + prec_prev) / 2
     g = cv.groupBy(*group).agg(F.sum(area).alias("pr_auc"))
-    versions = scored.select(*group).distinct()
     return versions.join(g, list(group), "left")
 
 
 def f1_by_threshold(scored: DataFrame, group=GROUP) -> DataFrame:
     """Fraud-class F1 at every distinct score used as the threshold."""
-    cv = curve(scored, group)
+    return f1_from_curve(curve(scored, group), group)
+
+
+def f1_from_curve(cv: DataFrame, group=GROUP) -> DataFrame:
     fn = F.col("positives") - F.col("tp")
     return cv.select(
         *group,
@@ -212,7 +221,11 @@ def f1_by_threshold(scored: DataFrame, group=GROUP) -> DataFrame:
 
 def optimal_threshold(scored: DataFrame, group=GROUP) -> DataFrame:
     """Threshold with the highest F1 per group, the lowest on ties, and F1 at 0.5."""
-    f = f1_by_threshold(scored, group)
+    return optimal_from_curve(curve(scored, group), scored, group)
+
+
+def optimal_from_curve(cv: DataFrame, scored: DataFrame, group=GROUP) -> DataFrame:
+    f = f1_from_curve(cv, group)
     best = f.groupBy(*group).agg(
         F.max_by(F.struct("threshold", "f1"), F.struct(F.col("f1"), -F.col("threshold"))).alias("b")
     )
@@ -294,10 +307,13 @@ def decide_and_band(model_scores: DataFrame, threshold: float = DEFAULT_THRESHOL
 
 def model_comparison(scored: DataFrame, group=GROUP) -> DataFrame:
     """Side-by-side ranking quality and best F1 per model version, with a rank."""
+    # One curve feeds every metric, so the plan repeats the same subtree and
+    # its shuffles are reused rather than recomputed.
+    cv = curve(scored, group)
     n = scored.groupBy(*group).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    roc = roc_auc(scored, group).select(*group, "roc_auc")
-    pr = pr_auc(scored, group)
-    opt = optimal_threshold(scored, group).select(
+    roc = roc_from_curve(cv, group).select(*group, "roc_auc")
+    pr = pr_from_curve(cv, n.select(*group), group)
+    opt = optimal_from_curve(cv, scored, group).select(
         *group, F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1"), "f1_at_default"
     )
     out = n.join(roc, list(group), "left").join(pr, list(group), "left").join(opt, list(group), "left")
@@ -313,7 +329,8 @@ def model_comparison(scored: DataFrame, group=GROUP) -> DataFrame:
 
 def evaluate_at_thresholds(scored: DataFrame, group=GROUP) -> DataFrame:
     """Counts and metrics at 0.5 ('default') and at the F1-optimal threshold ('tuned')."""
-    opt = optimal_threshold(scored, group).select(*group, F.col("threshold").alias("_t"))
+    cv = curve(scored, group)
+    opt = optimal_from_curve(cv, scored, group).select(*group, F.col("threshold").alias("_t"))
     cut = scored.join(opt, list(group), "left")
     y = F.col("is_fraud")
 
@@ -329,7 +346,7 @@ def evaluate_at_thresholds(scored: DataFrame, group=GROUP) -> DataFrame:
         )
 
     both = counts("default", F.lit(DEFAULT_THRESHOLD)).unionByName(counts("tuned", F.col("_t")))
-    roc = roc_auc(scored, group).select(*group, "roc_auc")
+    roc = roc_from_curve(cv, group).select(*group, "roc_auc")
     tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
     return both.join(roc, list(group), "left").select(
         *group, "threshold_kind", "threshold", "tp", "fp", "tn", "fn",
