@@ -261,3 +261,22 @@ def test_tree_shap_matches_subset_enumeration():
             assert phi[r, i] == pytest.approx(want, abs=1e-12)
         full = sum(t.weight * cond(t, x[r], set(range(n_slots))) for t in trees)
         assert base + phi[r].sum() == pytest.approx(full, abs=1e-12)
+
+
+def test_neighbours_with_many_identical_vectors(spark):
+    # Made-up vectors: one vector shared by 40 fraud rows, one by 3, and scattered rows.
+    rng = np.random.default_rng(3)
+    rows = [(i, [1.0, 2.0, 0.0], 1) for i in range(40)]
+    rows += [(40 + i, [1.5, 2.0, 0.0], 1) for i in range(3)]
+    rows += [(43 + i, [float(v) for v in rng.normal(size=3)], 1) for i in range(60)]
+    rows += [(200 + i, [0.0, 0.0, 0.0], 0) for i in range(10)]
+    df = spark.createDataFrame(rows, "transaction_id long, features array<double>, is_fraud int")
+    got = {}
+    for r in sampling.minority_neighbours(df).collect():
+        got.setdefault(r["transaction_id"], {})[r["neighbour_rank"]] = r["neighbour_id"]
+    x = np.array([r[1] for r in rows if r[2] == 1])
+    ids = [r[0] for r in rows if r[2] == 1]
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    for i, tid in enumerate(ids):
+        want = [nid for _, nid in sorted((d[i, j], ids[j]) for j in range(len(ids)) if j != i)[:5]]
+        assert [got[tid][r] for r in range(1, 6)] == want
