@@ -280,3 +280,15 @@ def test_neighbours_with_many_identical_vectors(spark):
     for i, tid in enumerate(ids):
         want = [nid for _, nid in sorted((d[i, j], ids[j]) for j in range(len(ids)) if j != i)[:5]]
         assert [got[tid][r] for r in range(1, 6)] == want
+
+
+def test_head_sample_with_a_heavily_repeated_first_id(spark):
+    from txnrisk.operators.profile import head_sample
+
+    # Made-up rows: the smallest id is stored 30 times.
+    first = [(1, 1, 1.0, "PURCHASE", "RETAIL", "WEB", "US", T(2026, 1, 1), 0)] * 30
+    rest = [(i, 1, 1.0, "PURCHASE", "RETAIL", "WEB", "US", T(2026, 1, 1), 0) for i in range(2, 9)]
+    df = spark.createDataFrame(first + rest, TRANSACTIONS)
+    got = head_sample(df).orderBy("rank").collect()
+    assert [r["transaction_id"] for r in got] == [1, 2, 3, 4, 5]
+    assert [r["rank"] for r in got] == [1, 2, 3, 4, 5]
