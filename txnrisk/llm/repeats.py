@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ LENGTH = 100
 Q = 32
 SEGMENT_BITS = 20
 BASE = 0x9E3779B97F4A7C15
+KNOWN = "array<struct<key:bigint,seen:boolean,n:bigint>>"
 
 
 @lru_cache(maxsize=1)
@@ -85,48 +87,69 @@ def _later(keys: np.ndarray) -> np.ndarray:
     return later
 
 
-def _run_keys(s: Segment, length: int, q: int) -> tuple[np.ndarray, ...]:
-    """First and last window of each run, its whole context, and its offset with more on one side.
+class Known(NamedTuple):
+    """Keys of a document that other documents have too, in order.
 
-    A window holds its q-gram and at least half of what is missing on one of the two sides.
-    Where no window of the run reaches that far, the key covers what there is.
+    `seen` marks those that a document with a smaller doc_id has; `n` counts all places of a key.
+    """
+
+    key: np.ndarray
+    seen: np.ndarray
+    n: np.ndarray
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """Places of each key in the corpus, 0 if no other document has it."""
+        if not len(self.key):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        return np.where(self.key[at] == keys, self.n[at], 0)
+
+    def earlier(self) -> np.ndarray:
+        return self.key[self.seen]
+
+
+def _sides(s: Segment, length: int, q: int) -> tuple[np.ndarray, ...]:
+    """Runs (first window, last window, offset) and their longer contexts before and after the offset.
+
+    A window holds its q-gram and at least half of what is missing on one of the two sides. Each
+    side comes as a key and whether any window of the run reaches that far.
     """
     first, last, offset = s.runs(length, q)
     half = (length - q + 1) // 2
+    left, right = offset - half, offset + q + half
     return (
-        first,
-        last,
-        s.key(first, last + length),
-        s.key(np.maximum(offset - half, first), offset + q),
-        s.key(offset, np.minimum(offset + q + half, last + length)),
+        *(first, last, offset),
+        *(s.key(np.maximum(left, 0), offset + q), left >= first),
+        *(s.key(offset, np.minimum(right, s.n)), right <= last + length),
     )
 
 
-def buckets(text: bytes, length: int, q: int, seen: np.ndarray, shared: np.ndarray) -> Iterator[np.ndarray]:
+def buckets(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
     """First level: the q-gram at each kept offset."""
     for s in segments(text, length):
         _, _, offset = s.runs(length, q)
         yield s.key(offset, offset + q)
 
 
-def contexts(text: bytes, length: int, q: int, seen: np.ndarray, shared: np.ndarray) -> Iterator[np.ndarray]:
+def contexts(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
     """Second level: longer contexts of the offsets whose q-gram other documents have."""
-    known = np.concatenate([seen, shared])
     for s in segments(text, length):
-        _, _, offset = s.runs(length, q)
-        mine = np.isin(s.key(offset, offset + q), known)
-        yield from (k[mine] for k in _run_keys(s, length, q)[2:])
+        first, last, offset, left, on_left, right, on_right = _sides(s, length, q)
+        mine = known.count(s.key(offset, offset + q)) > 0
+        yield from (s.key(first[mine], last[mine] + length), left[mine & on_left], right[mine & on_right])
 
 
-def edges(text: bytes, length: int, q: int, seen: np.ndarray, shared: np.ndarray) -> Iterator[np.ndarray]:
-    """Third level: single windows of runs that are shared in part.
+def edges(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
+    """Third level: single windows of runs that other places share in part.
 
-    A run seen before as a whole adds none: the first document that has it speaks for it.
+    If all places of both sides lie in the same whole run, the run as a whole tells everything.
+    So does a run seen before: the first document that has it speaks for it.
     """
-    known = np.concatenate([seen, shared])
     for s in segments(text, length):
-        first, last, whole, left, right = _run_keys(s, length, q)
-        mine = (np.isin(left, known) | np.isin(right, known)) & ~np.isin(whole, seen)
+        first, last, _, left, on_left, right, on_right = _sides(s, length, q)
+        whole = s.key(first, last + length)
+        n, sides = known.count(whole), [(left, on_left), (right, on_right)]
+        mine = np.logical_or(*(valid & (known.count(k) > n) for k, valid in sides)) & ~np.isin(whole, known.earlier())
         counts = (last - first + 1)[mine]
         start = np.arange(counts.sum()) + np.repeat(first[mine] - np.cumsum(counts) + counts, counts)
         yield s.key(start, start + length)
@@ -158,41 +181,38 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), batch["rest"]], ["doc_id", "packed", "rest"])
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes, np.ndarray, np.ndarray]]:
-    unpack, none = zstandard.ZstdDecompressor().decompress, pa.array([], pa.int64())
-    lists = [batch[c] if c in batch.schema.names else None for c in ("seen", "shared")]
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """doc_id, text and what is known of each row, for each column of known keys."""
+    unpack, none = zstandard.ZstdDecompressor().decompress, np.empty(0, np.int64)
     for i, (doc, packed) in enumerate(zip(batch["doc_id"], batch["packed"])):
-        found = [(none if c is None or not c[i].is_valid else c[i].values).to_numpy() for c in lists]
+        found = []
+        for rows in (batch[c][i].values for c in columns):
+            parts = [none, none.astype(bool), none] if rows is None else [c.to_numpy(zero_copy_only=False) for c in rows.flatten()]
+            order = np.argsort(parts[0])
+            found.append(Known(*(c[order] for c in parts)))
         yield doc.as_py(), unpack(packed.as_py()), *found
 
 
 def _keys(texts: DataFrame, level: Callable, length: int, q: int) -> DataFrame:
-    """(key, doc_id): every key that `level` makes of a document, once."""
+    """(key, doc_id, n): every key that `level` makes of a document, and how often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc, text, seen, shared in _rows(batch):
-                keys.append(np.unique(np.concatenate([keys[0], *level(text, length, q, seen, shared)])))
-                docs.append(np.full(len(keys[-1]), doc))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, docs)], ["key", "doc_id"])
+            keys, docs, counts = ([np.empty(0, np.int64)] for _ in range(3))
+            for doc, text, known in _rows(batch, "known"):
+                found, n = np.unique(np.concatenate([keys[0], *level(text, length, q, known)]), return_counts=True)
+                for column, values in zip((keys, docs, counts), (found, np.full(len(found), doc), n)):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, docs, counts)], ["key", "doc_id", "n"])
 
-    return texts.where("doc_id is not null").drop("rest").mapInArrow(run, "key long, doc_id long")
+    return texts.where("doc_id is not null").drop("rest").mapInArrow(run, "key long, doc_id long, n long")
 
 
 def _known(keys: DataFrame) -> DataFrame:
-    """Per document the keys that other documents have too: seen if one with a smaller doc_id has it."""
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    earlier = F.col("first") < F.col("doc_id")
-    return (
-        keys.join(first, "key")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(earlier, F.col("key"))).alias("seen"),
-            F.collect_list(F.when(~earlier, F.col("key"))).alias("shared"),
-        )
-        .hint("shuffle_hash")
-    )
+    """(doc_id, known): per document the keys that other documents have too."""
+    places = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"), F.sum("n").alias("n"))
+    one = F.struct("key", (F.col("first") < F.col("doc_id")).alias("seen"), "n")
+    return keys.drop("n").join(places.where("docs > 1"), "key").groupBy("doc_id").agg(F.collect_list(one).alias("known"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_characters: bool = False) -> DataFrame:
@@ -207,7 +227,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
 
     Null texts are empty. Rows without a doc_id lose only what they repeat themselves and take
     nothing from others; rows with the same doc_id take nothing from each other. The packed texts
-    are dealt out by doc_id once and cached, as each level reads them. Keys have 64 bits.
+    are dealt out by doc_id once and cached, as each level reads them; so are the keys of a level,
+    which are counted and then joined with their counts. Keys have 64 bits.
     """
     if not 0 < q < length <= 4096:
         raise ValueError("q must be below length, and length at most 4096")
@@ -217,18 +238,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
     schema = T.StructType([rows.schema["doc_id"], T.StructField("packed", T.BinaryType()), rows.schema["rest"]])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = rows.mapInArrow(_pack, schema).repartition(parts, "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    near = texts.join(_known(_keys(texts, buckets, length, q)), "doc_id")
-    runs = materialize(_known(_keys(near, contexts, length, q)))
-    windows = _known(_keys(texts.join(runs.hint("shuffle_hash"), "doc_id"), edges, length, q))
-    found = texts.join(runs.drop("shared").hint("shuffle_hash"), "doc_id", "left").join(
-        windows.select("doc_id", F.col("seen").alias("shared")).hint("shuffle_hash"), "doc_id", "left"
-    )
+    none = texts.withColumn("known", F.lit(None).cast(KNOWN))
+    offsets = _keys(none, buckets, length, q).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = _known(offsets).hint("shuffle_hash")
+    longer = _keys(texts.join(shared, "doc_id"), contexts, length, q).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = materialize(_known(longer)).hint("shuffle_hash")
+    offsets.unpersist()
+    longer.unpersist()
+    single = _keys(texts.join(runs, "doc_id"), edges, length, q).persist(StorageLevel.MEMORY_AND_DISK)
+    windows = _known(single).withColumnRenamed("known", "windows").hint("shuffle_hash")
+    found = texts.join(runs, "doc_id", "left").join(windows, "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, text, seen, single in _rows(batch):
-                gone = removed(text, length, q, seen, single)
+            for _, text, known, windows in _rows(batch, "known", "windows"):
+                gone = removed(text, length, q, known.earlier(), windows.earlier())
                 if whole_characters:
                     character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
                     gone = np.bincount(character, gone, 1)[character] > 0
