@@ -6,16 +6,15 @@ window of `length` bytes is represented by its smallest-hashing q-gram, so equal
 the same offset in them. Neighbouring windows with the same offset form a run.
 
 Offsets start in buckets by q-gram. Buckets with one member are dropped. The others are refined
-by longer and longer contexts of the same offsets (half the missing bytes on either side, the
-whole run, single windows), each level reading what the last one found. Only windows at the
-edges of a repeated passage reach the last level.
+by longer contexts of the same offsets: the whole run, half the missing bytes on either side, and
+single windows. Each level reads what the last ones found. Only windows at the edges of a repeated
+passage reach the last level.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.session import materialize
-
 LENGTH = 100
 Q = 32
 SEGMENT_BITS = 20
 BASE = 0x9E3779B97F4A7C15
-KNOWN = "array<struct<key:bigint,seen:boolean,n:bigint>>"
 
 
 @lru_cache(maxsize=1)
@@ -87,78 +83,65 @@ def _later(keys: np.ndarray) -> np.ndarray:
     return later
 
 
-class Known(NamedTuple):
-    """Keys of a document that other documents have too, in order.
-
-    `seen` marks those that a document with a smaller doc_id has; `n` counts all places of a key.
-    """
-
-    key: np.ndarray
-    seen: np.ndarray
-    n: np.ndarray
+def buckets(text: bytes, length: int, q: int) -> Iterator[np.ndarray]:
+    """First level: the q-gram at each kept offset."""
+    for s in segments(text, length):
+        _, _, offset = s.runs(length, q)
+        yield s.key(offset, offset + q)
 
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """Places of each key in the corpus, 0 if no other document has it."""
-        if not len(self.key):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
-        return np.where(self.key[at] == keys, self.n[at], 0)
 
-    def earlier(self) -> np.ndarray:
-        return self.key[self.seen]
+def whole_runs(text: bytes, length: int, q: int, grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Second level: whole runs around the offsets whose q-gram other documents have."""
+    for s in segments(text, length):
+        first, last, offset = s.runs(length, q)
+        mine = np.isin(s.key(offset, offset + q), grams)
+        yield s.key(first[mine], last[mine] + length)
 
 
-def _sides(s: Segment, length: int, q: int) -> tuple[np.ndarray, ...]:
-    """Runs (first window, last window, offset) and their longer contexts before and after the offset.
+def _sides(s: Segment, length: int, q: int, grams: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs not seen before, with a context before and after the offset of each.
 
     A window holds its q-gram and at least half of what is missing on one of the two sides. Each
     side comes as a key and whether any window of the run reaches that far.
     """
     first, last, offset = s.runs(length, q)
-    half = (length - q + 1) // 2
-    left, right = offset - half, offset + q + half
+    mine = np.isin(s.key(offset, offset + q), grams)
+    mine[mine] = ~np.isin(s.key(first[mine], last[mine] + length), runs)
+    first, last, offset = first[mine], last[mine], offset[mine]
+    left, right = offset - (length - q + 1) // 2, offset + q + (length - q + 1) // 2
     return (
-        *(first, last, offset),
+        *(first, last),
         *(s.key(np.maximum(left, 0), offset + q), left >= first),
         *(s.key(offset, np.minimum(right, s.n)), right <= last + length),
     )
 
 
-def buckets(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
-    """First level: the q-gram at each kept offset."""
-    for s in segments(text, length):
-        _, _, offset = s.runs(length, q)
-        yield s.key(offset, offset + q)
-
+def sides(text: bytes, length: int, q: int, grams: np.ndarray, runs: np.ndarray) -> Iterator[np.ndarray]:
+    """Third level: one side of the offsets in runs that no earlier document has as a whole.
 
-def contexts(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
-    """Second level: longer contexts of the offsets whose q-gram other documents have."""
+    As each distinct run speaks once, a side that two documents name stands in different runs.
+    """
     for s in segments(text, length):
-        first, last, offset, left, on_left, right, on_right = _sides(s, length, q)
-        mine = known.count(s.key(offset, offset + q)) > 0
-        yield from (s.key(first[mine], last[mine] + length), left[mine & on_left], right[mine & on_right])
+        _, _, left, on_left, right, on_right = _sides(s, length, q, grams, runs)
+        yield from (left[on_left], right[on_right])
 
 
-def edges(text: bytes, length: int, q: int, known: Known) -> Iterator[np.ndarray]:
-    """Third level: single windows of runs that other places share in part.
-
-    If all places of both sides lie in the same whole run, the run as a whole tells everything.
-    So does a run seen before: the first document that has it speaks for it.
-    """
-    for s in segments(text, length):
-        first, last, _, left, on_left, right, on_right = _sides(s, length, q)
-        whole = s.key(first, last + length)
-        n, sides = known.count(whole), [(left, on_left), (right, on_right)]
-        mine = np.logical_or(*(valid & (known.count(k) > n) for k, valid in sides)) & ~np.isin(whole, known.earlier())
+def windows(
+    text: bytes, length: int, q: int, grams: np.ndarray, runs: np.ndarray, open_sides: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Last level: the single windows of runs that share a side with a different run."""
+    for s in segments(text, length) if len(open_sides) else ():
+        first, last, left, on_left, right, on_right = _sides(s, length, q, grams, runs)
+        mine = on_left & np.isin(left, open_sides) | on_right & np.isin(right, open_sides)
         counts = (last - first + 1)[mine]
         start = np.arange(counts.sum()) + np.repeat(first[mine] - np.cumsum(counts) + counts, counts)
         yield s.key(start, start + length)
 
 
-def removed(text: bytes, length: int, q: int, runs: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def removed(text: bytes, length: int, q: int, runs: np.ndarray, single: np.ndarray) -> np.ndarray:
     """Which bytes of a text lie in a window that stands earlier in the corpus or the text itself.
 
-    `runs` and `windows` are the keys that documents with a smaller doc_id have.
+    `runs` and `single` are the keys of runs and windows that documents with a smaller doc_id have.
     """
     marks, offsets, parts = np.zeros(len(text) + 1, np.int64), [], list(segments(text, length))
     for s in parts:
@@ -167,9 +150,9 @@ def removed(text: bytes, length: int, q: int, runs: np.ndarray, windows: np.ndar
         np.add.at(marks, s.offset + first[known], 1)
         np.add.at(marks, s.offset + last[known] + length, -1)
         offsets.append(s.key(offset, offset + q))
-    if parts and (len(windows) or _later(np.concatenate(offsets)).any()):
+    if parts and (len(single) or _later(np.concatenate(offsets)).any()):
         keys = np.concatenate([s.windows(length) for s in parts])
-        start = np.flatnonzero(np.isin(keys, windows) | _later(keys))
+        start = np.flatnonzero(np.isin(keys, single) | _later(keys))
         marks += np.bincount(start, minlength=len(marks)) - np.bincount(start + length, minlength=len(marks))
     return np.cumsum(marks[:-1]) > 0
 
@@ -181,38 +164,43 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), batch["rest"]], ["doc_id", "packed", "rest"])
 
 
-def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
-    """doc_id, text and what is known of each row, for each column of known keys."""
+def _rows(batch: pa.RecordBatch, lists: list[str]) -> Iterator[tuple]:
+    """doc_id, text and the known keys of each row; a null list is empty."""
     unpack, none = zstandard.ZstdDecompressor().decompress, np.empty(0, np.int64)
     for i, (doc, packed) in enumerate(zip(batch["doc_id"], batch["packed"])):
-        found = []
-        for rows in (batch[c][i].values for c in columns):
-            parts = [none, none.astype(bool), none] if rows is None else [c.to_numpy(zero_copy_only=False) for c in rows.flatten()]
-            order = np.argsort(parts[0])
-            found.append(Known(*(c[order] for c in parts)))
-        yield doc.as_py(), unpack(packed.as_py()), *found
+        known = (batch[c][i].values for c in lists)
+        yield doc.as_py(), unpack(packed.as_py()), *(none if k is None else k.to_numpy() for k in known)
 
 
-def _keys(texts: DataFrame, level: Callable, length: int, q: int) -> DataFrame:
-    """(key, doc_id, n): every key that `level` makes of a document, and how often."""
+def _keys(texts: DataFrame, level: Callable, length: int, q: int, *lists: str) -> DataFrame:
+    """(key, doc_id): every key that `level` makes of a document, once; held for counting and joining."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, counts = ([np.empty(0, np.int64)] for _ in range(3))
-            for doc, text, known in _rows(batch, "known"):
-                found, n = np.unique(np.concatenate([keys[0], *level(text, length, q, known)]), return_counts=True)
-                for column, values in zip((keys, docs, counts), (found, np.full(len(found), doc), n)):
-                    column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, docs, counts)], ["key", "doc_id", "n"])
+            keys, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for doc, text, *known in _rows(batch, lists):
+                keys.append(np.unique(np.concatenate([keys[0], *level(text, length, q, *known)])))
+                docs.append(np.full(len(keys[-1]), doc))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, docs)], ["key", "doc_id"])
 
-    return texts.where("doc_id is not null").drop("rest").mapInArrow(run, "key long, doc_id long, n long")
+    found = texts.where("doc_id is not null").drop("rest").mapInArrow(run, "key long, doc_id long")
+    return found.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _known(keys: DataFrame) -> DataFrame:
-    """(doc_id, known): per document the keys that other documents have too."""
-    places = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"), F.sum("n").alias("n"))
-    one = F.struct("key", (F.col("first") < F.col("doc_id")).alias("seen"), "n")
-    return keys.drop("n").join(places.where("docs > 1"), "key").groupBy("doc_id").agg(F.collect_list(one).alias("known"))
+def _shared(keys: DataFrame, name: str) -> DataFrame:
+    """(doc_id, name): per document its keys that other documents have too."""
+    places = keys.groupBy("key").count().where("count > 1").drop("count")
+    return _listed(keys.join(places, "key"), name)
+
+
+def _seen(keys: DataFrame, name: str) -> DataFrame:
+    """(doc_id, name): per document its keys that a document with a smaller doc_id has."""
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return _listed(keys.join(first, "key").where("first < doc_id"), name)
+
+
+def _listed(keys: DataFrame, name: str) -> DataFrame:
+    return keys.groupBy("doc_id").agg(F.collect_list("key").alias(name)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_characters: bool = False) -> DataFrame:
@@ -238,22 +226,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
     schema = T.StructType([rows.schema["doc_id"], T.StructField("packed", T.BinaryType()), rows.schema["rest"]])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = rows.mapInArrow(_pack, schema).repartition(parts, "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    none = texts.withColumn("known", F.lit(None).cast(KNOWN))
-    offsets = _keys(none, buckets, length, q).persist(StorageLevel.MEMORY_AND_DISK)
-    shared = _known(offsets).hint("shuffle_hash")
-    longer = _keys(texts.join(shared, "doc_id"), contexts, length, q).persist(StorageLevel.MEMORY_AND_DISK)
-    runs = materialize(_known(longer)).hint("shuffle_hash")
-    offsets.unpersist()
-    longer.unpersist()
-    single = _keys(texts.join(runs, "doc_id"), edges, length, q).persist(StorageLevel.MEMORY_AND_DISK)
-    windows = _known(single).withColumnRenamed("known", "windows").hint("shuffle_hash")
-    found = texts.join(runs, "doc_id", "left").join(windows, "doc_id", "left")
+
+    def known(table: DataFrame, lists: DataFrame, how: str = "left") -> DataFrame:
+        return table.join(lists.hint("shuffle_hash"), "doc_id", how)
+
+    level = known(texts, _shared(_keys(texts, buckets, length, q), "grams"), "inner")
+    runs = _seen(_keys(level, whole_runs, length, q, "grams"), "runs")
+    level = known(level, runs)
+    level = known(level, _shared(_keys(level, sides, length, q, "grams", "runs"), "open"), "inner")
+    single = _seen(_keys(level, windows, length, q, "grams", "runs", "open"), "single")
+    found = known(known(texts, runs), single)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, text, known, windows in _rows(batch, "known", "windows"):
-                gone = removed(text, length, q, known.earlier(), windows.earlier())
+            for _, text, *earlier in _rows(batch, ["runs", "single"]):
+                gone = removed(text, length, q, *earlier)
                 if whole_characters:
                     character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
                     gone = np.bincount(character, gone, 1)[character] > 0
