@@ -39,41 +39,51 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Segment:
-    """Part of a text, with hashes of any of its byte ranges that do not depend on their place."""
+    """Part of a text with its runs, and hashes of any of its byte ranges that do not depend on their place."""
 
-    def __init__(self, data: np.ndarray, offset: int):
+    def __init__(self, data: np.ndarray, place: int):
         codes, powers, self.inverse = _tables()
-        self.n, self.offset = len(data), offset
+        self.n, self.place = len(data), place
         self.sums = np.zeros(self.n + 1, np.uint64)
         np.cumsum(codes[data] * powers[: self.n], out=self.sums[1:])
+        self.first = self.last = self.offset = np.empty(0, np.int64)
 
     def key(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * self.inverse[start]
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
         return (x ^ (x >> np.uint64(29))).view(np.int64)
 
-    def windows(self, length: int) -> np.ndarray:
+    def strings(self, length: int) -> np.ndarray:
         start = np.arange(self.n - length + 1)
         return self.key(start, start + length)
 
-    def runs(self, length: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First window, last window and offset of each run of windows with the same smallest q-gram."""
+    def find_runs(self, length: int, q: int) -> np.ndarray:
+        """For each run of windows with the same smallest q-gram, its length and where in it the q-gram starts."""
         place = np.uint64((1 << SEGMENT_BITS + 1) - 1)
-        least = self.windows(q).view(np.uint64) & ~place | np.arange(self.n - q + 1, dtype=np.uint64)
+        least = self.strings(q).view(np.uint64) & ~place | np.arange(self.n - q + 1, dtype=np.uint64)
         width, done = length - q + 1, 1
         while done < width:
             step = min(done, width - done)
             least, done = np.minimum(least[:-step], least[step:]), done + step
         offset = (least & place).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], offset[1:] != offset[:-1]]))
-        return first, np.append(first[1:], len(offset)) - 1, offset[first]
+        return np.stack([np.diff(first, append=len(offset)), offset[first] - first], axis=1).astype(np.uint16)
 
 
-def segments(text: bytes, length: int) -> Iterator[Segment]:
-    """Cuts a text so that each window of `length` bytes lies in exactly one segment."""
+def segments(text: bytes, length: int, runs: bytes = b"") -> Iterator[Segment]:
+    """Cuts a text so that each window of `length` bytes lies in exactly one segment.
+
+    `runs` holds what find_runs gave for all segments; no run crosses a cut.
+    """
     data, size = np.frombuffer(text, np.uint8), 1 << SEGMENT_BITS
-    for offset in range(0, max(0, len(text) - length + 1), size):
-        yield Segment(data[offset : offset + size + length - 1], offset)
+    counts, lead = np.frombuffer(runs, np.uint16).reshape(-1, 2).T.astype(np.int64)
+    ends = np.cumsum(counts)
+    for place in range(0, max(0, len(text) - length + 1), size):
+        segment = Segment(data[place : place + size + length - 1], place)
+        own = slice(*np.searchsorted(ends, [place, place + size], "right"))
+        segment.first, segment.last = ends[own] - counts[own] - place, ends[own] - 1 - place
+        segment.offset = segment.first + lead[own]
+        yield segment
 
 
 def _later(keys: np.ndarray) -> np.ndarray:
@@ -83,93 +93,113 @@ def _later(keys: np.ndarray) -> np.ndarray:
     return later
 
 
-def buckets(text: bytes, length: int, q: int) -> Iterator[np.ndarray]:
+def grams(parts: Iterator[Segment], length: int, q: int) -> Iterator[np.ndarray]:
     """First level: the q-gram at each kept offset."""
-    for s in segments(text, length):
-        _, _, offset = s.runs(length, q)
-        yield s.key(offset, offset + q)
+    for s in parts:
+        yield s.key(s.offset, s.offset + q)
 
 
-def whole_runs(text: bytes, length: int, q: int, grams: np.ndarray) -> Iterator[np.ndarray]:
+def whole_runs(parts: Iterator[Segment], length: int, q: int, shared: np.ndarray) -> Iterator[np.ndarray]:
     """Second level: whole runs around the offsets whose q-gram other documents have."""
-    for s in segments(text, length):
-        first, last, offset = s.runs(length, q)
-        mine = np.isin(s.key(offset, offset + q), grams)
-        yield s.key(first[mine], last[mine] + length)
+    for s in parts:
+        mine = np.isin(s.key(s.offset, s.offset + q), shared)
+        yield s.key(s.first[mine], s.last[mine] + length)
 
 
-def _sides(s: Segment, length: int, q: int, grams: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs not seen before, with a context before and after the offset of each.
+def _sides(s: Segment, length: int, q: int, shared: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For runs not seen before, a context before and one after the offset.
 
     A window holds its q-gram and at least half of what is missing on one of the two sides. Each
-    side comes as a key and whether any window of the run reaches that far.
+    side comes as keys, and the first and last window that hold it.
     """
-    first, last, offset = s.runs(length, q)
-    mine = np.isin(s.key(offset, offset + q), grams)
-    mine[mine] = ~np.isin(s.key(first[mine], last[mine] + length), runs)
-    first, last, offset = first[mine], last[mine], offset[mine]
+    mine = np.isin(s.key(s.offset, s.offset + q), shared)
+    mine[mine] = ~np.isin(s.key(s.first[mine], s.last[mine] + length), runs)
+    first, last, offset = s.first[mine], s.last[mine], s.offset[mine]
     left, right = offset - (length - q + 1) // 2, offset + q + (length - q + 1) // 2
-    return (
-        *(first, last),
-        *(s.key(np.maximum(left, 0), offset + q), left >= first),
-        *(s.key(offset, np.minimum(right, s.n)), right <= last + length),
-    )
+    held = left >= first
+    yield s.key(left[held], offset[held] + q), first[held], np.minimum(left, last)[held]
+    held = right <= last + length
+    yield s.key(offset[held], right[held]), np.maximum(right - length, first)[held], last[held]
 
 
-def sides(text: bytes, length: int, q: int, grams: np.ndarray, runs: np.ndarray) -> Iterator[np.ndarray]:
+def sides(parts: Iterator[Segment], length: int, q: int, shared: np.ndarray, runs: np.ndarray) -> Iterator[np.ndarray]:
     """Third level: one side of the offsets in runs that no earlier document has as a whole.
 
     As each distinct run speaks once, a side that two documents name stands in different runs.
     """
-    for s in segments(text, length):
-        _, _, left, on_left, right, on_right = _sides(s, length, q, grams, runs)
-        yield from (left[on_left], right[on_right])
+    for s in parts:
+        yield from (key for key, _, _ in _sides(s, length, q, shared, runs))
 
 
 def windows(
-    text: bytes, length: int, q: int, grams: np.ndarray, runs: np.ndarray, open_sides: np.ndarray
+    parts: Iterator[Segment], length: int, q: int, shared: np.ndarray, runs: np.ndarray, open_sides: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Last level: the single windows of runs that share a side with a different run."""
-    for s in segments(text, length) if len(open_sides) else ():
-        first, last, left, on_left, right, on_right = _sides(s, length, q, grams, runs)
-        mine = on_left & np.isin(left, open_sides) | on_right & np.isin(right, open_sides)
-        counts = (last - first + 1)[mine]
-        start = np.arange(counts.sum()) + np.repeat(first[mine] - np.cumsum(counts) + counts, counts)
-        yield s.key(start, start + length)
+    """Last level: the single windows around a side that stands in different runs."""
+    for s in parts if len(open_sides) else ():
+        for key, first, last in _sides(s, length, q, shared, runs):
+            mine = np.isin(key, open_sides)
+            start = _ranges(first[mine], last[mine])
+            yield s.key(start, start + length)
+
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each `first` to its `last`."""
+    counts = last - first + 1
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
-def removed(text: bytes, length: int, q: int, runs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Which bytes of a text lie in a window that stands earlier in the corpus or the text itself.
+
+def removed(parts: list[Segment], n: int, length: int, q: int, runs: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Which of `n` bytes of a text lie in a window that stands earlier in the corpus or the text itself.
 
     `runs` and `single` are the keys of runs and windows that documents with a smaller doc_id have.
     """
-    marks, offsets, parts = np.zeros(len(text) + 1, np.int64), [], list(segments(text, length))
+    marks = np.zeros(n + 1, np.int64)
+
+    def mark(first: np.ndarray, last: np.ndarray) -> None:
+        np.add.at(marks, first, 1)
+        np.add.at(marks, last + length, -1)
+
     for s in parts:
-        first, last, offset = s.runs(length, q)
-        known = np.isin(s.key(first, last + length), runs)
-        np.add.at(marks, s.offset + first[known], 1)
-        np.add.at(marks, s.offset + last[known] + length, -1)
-        offsets.append(s.key(offset, offset + q))
-    if parts and (len(single) or _later(np.concatenate(offsets)).any()):
-        keys = np.concatenate([s.windows(length) for s in parts])
-        start = np.flatnonzero(np.isin(keys, single) | _later(keys))
-        marks += np.bincount(start, minlength=len(marks)) - np.bincount(start + length, minlength=len(marks))
+        if len(runs):
+            known = np.isin(s.key(s.first, s.last + length), runs)
+            mark(s.place + s.first[known], s.place + s.last[known])
+        if len(single):
+            start = s.place + np.flatnonzero(np.isin(s.strings(length), single))
+            mark(start, start)
+    _, back, counts = np.unique(
+        np.concatenate([single[:0], *grams(parts, length, q)]), return_inverse=True, return_counts=True
+    )
+    if (counts > 1).any():
+        again, starts, keys = counts[back] > 1, [], []
+        for s in parts:
+            mine, again = again[: len(s.offset)], again[len(s.offset) :]
+            start = _ranges(s.first[mine], s.last[mine])
+            starts.append(s.place + start)
+            keys.append(s.key(start, start + length))
+        start = np.concatenate(starts)[_later(np.concatenate(keys))]
+        mark(start, start)
     return np.cumsum(marks[:-1]) > 0
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in batches:
-        texts = [pack(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), batch["rest"]], ["doc_id", "packed", "rest"])
+def _packer(length: int, q: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [t.as_py() or b"" for t in batch["text"].cast(pa.binary())]
+            runs = [b"".join(s.find_runs(length, q).tobytes() for s in segments(t, length)) for t in texts]
+            columns = [pa.array(c, pa.binary()) for c in (map(pack, texts), runs)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, batch["rest"]], ["doc_id", "packed", "layout", "rest"])
+
+    return run
 
 
-def _rows(batch: pa.RecordBatch, lists: list[str]) -> Iterator[tuple]:
-    """doc_id, text and the known keys of each row; a null list is empty."""
+def _rows(batch: pa.RecordBatch, length: int, lists: list[str]) -> Iterator[tuple]:
+    """doc_id, text, its segments and the known keys of each row; a null list is empty."""
     unpack, none = zstandard.ZstdDecompressor().decompress, np.empty(0, np.int64)
-    for i, (doc, packed) in enumerate(zip(batch["doc_id"], batch["packed"])):
+    for i, (doc, packed, runs) in enumerate(zip(*(batch[c] for c in ("doc_id", "packed", "layout")))):
         known = (batch[c][i].values for c in lists)
-        yield doc.as_py(), unpack(packed.as_py()), *(none if k is None else k.to_numpy() for k in known)
+        text = unpack(packed.as_py())
+        yield doc.as_py(), text, segments(text, length, runs.as_py()), *(none if k is None else k.to_numpy() for k in known)
 
 
 def _keys(texts: DataFrame, level: Callable, length: int, q: int, *lists: str) -> DataFrame:
@@ -178,8 +208,8 @@ def _keys(texts: DataFrame, level: Callable, length: int, q: int, *lists: str) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, docs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc, text, *known in _rows(batch, lists):
-                keys.append(np.unique(np.concatenate([keys[0], *level(text, length, q, *known)])))
+            for doc, _, parts, *known in _rows(batch, length, lists):
+                keys.append(np.unique(np.concatenate([keys[0], *level(parts, length, q, *known)])))
                 docs.append(np.full(len(keys[-1]), doc))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, docs)], ["key", "doc_id"])
 
@@ -195,7 +225,7 @@ def _shared(keys: DataFrame, name: str) -> DataFrame:
 
 def _seen(keys: DataFrame, name: str) -> DataFrame:
     """(doc_id, name): per document its keys that a document with a smaller doc_id has."""
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"))
     return _listed(keys.join(first, "key").where("first < doc_id"), name)
 
 
@@ -223,25 +253,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
     spark = docs.sparkSession
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others).alias("rest"))
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("packed", T.BinaryType()), rows.schema["rest"]])
+    schema = T.StructType([rows.schema["doc_id"], *(T.StructField(c, T.BinaryType()) for c in ("packed", "layout")), rows.schema["rest"]])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = rows.mapInArrow(_pack, schema).repartition(parts, "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
+    texts = rows.mapInArrow(_packer(length, q), schema).repartition(parts, "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def known(table: DataFrame, lists: DataFrame, how: str = "left") -> DataFrame:
         return table.join(lists.hint("shuffle_hash"), "doc_id", how)
 
-    level = known(texts, _shared(_keys(texts, buckets, length, q), "grams"), "inner")
-    runs = _seen(_keys(level, whole_runs, length, q, "grams"), "runs")
+    level = known(texts, _shared(_keys(texts, grams, length, q), "shared"), "inner")
+    runs = _seen(_keys(level, whole_runs, length, q, "shared"), "runs")
     level = known(level, runs)
-    level = known(level, _shared(_keys(level, sides, length, q, "grams", "runs"), "open"), "inner")
-    single = _seen(_keys(level, windows, length, q, "grams", "runs", "open"), "single")
+    level = known(level, _shared(_keys(level, sides, length, q, "shared", "runs"), "open"), "inner")
+    single = _seen(_keys(level, windows, length, q, "shared", "runs", "open"), "single")
     found = known(known(texts, runs), single)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, text, *earlier in _rows(batch, ["runs", "single"]):
-                gone = removed(text, length, q, *earlier)
+            for _, text, parts, *earlier in _rows(batch, length, ["runs", "single"]):
+                gone = removed(list(parts), len(text), length, q, *earlier)
                 if whole_characters:
                     character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)
                     gone = np.bincount(character, gone, 1)[character] > 0
