@@ -7,12 +7,13 @@ The item is then laid over the document at the hit, and word by word the overlap
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,17 +137,21 @@ def benchmark_overlaps(
     return found
 
 
+def _clean(shared: Broadcast) -> Callable:
+    """Whether each text contains none of the items in a block."""
+
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = ItemIndex(shared.value, MASKS, MIN_SHARE)
+        for part in texts:
+            yield part.map(lambda t: not index.overlaps(t.encode() if t else None)).astype(bool)
+
+    return F.pandas_udf(clean, "boolean")
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` whose text contains no benchmark item, with all their columns."""
     for block in _blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def clean(texts: Iterator[pd.Series], shared=shared) -> Iterator[pd.Series]:
-            index = ItemIndex(shared.value, MASKS, MIN_SHARE)
-            for part in texts:
-                yield part.map(lambda t: not index.overlaps(t.encode() if t else None)).astype(bool)
-
-        docs = docs.where(F.pandas_udf(clean, "boolean")("text"))
+        docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(block))("text"))
     return docs
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N = 3
@@ -56,17 +56,17 @@ LETTERS = _letters()
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Log-likelihood per n-gram slot of each language in `labelled` (doc_id, text, lang).
 
-    Learns from at most `per_language` texts of each language, those with the smallest hash of
-    doc_id and text, so the choice is the same on every run. Rows with a null text or language
-    teach nothing.
+    Learns from about `per_language` texts of each language, or all if there are fewer. They are
+    chosen by a hash of doc_id where they lie, so the choice is the same on every run and no text
+    is shuffled. Rows with a null text, language or doc_id teach nothing.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id"))
-    chosen = (
-        labelled.where("text is not null and lang is not null")
-        .select("lang", "text", rank.alias("rank"))
-        .where(F.col("rank") <= per_language)
-        .select("lang", "text")
-    )
+    rows = labelled.where("text is not null and lang is not null and doc_id is not null")
+    shares = {lang: min(1.0, per_language / n) for lang, n in rows.groupBy("lang").count().collect()}
+    if not shares:
+        return {}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 30)) / (1 << 30)
+    chosen = rows.where(draw < share).select("lang", "text")
 
     def count(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
