@@ -72,7 +72,7 @@ class Encoder(dict):
     once. The store starts anew when it is full, so its size has a bound.
     """
 
-    def __init__(self, definition: str, pattern: str, limit: int = 500_000):
+    def __init__(self, definition: str, pattern: str, limit: int = 100_000):
         super().__init__()
         self.model, self.limit = Tokenizer.from_str(definition).model, limit
         self.pieces, self.names = regex.compile(pattern).findall, byte_characters()
