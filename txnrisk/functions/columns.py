@@ -13,7 +13,7 @@ from txnrisk.config import RISK_BANDS, SEED
 
 # Time text accepted by scoring gateways and CSV exports:
 # yyyy-MM-dd, a space or T, HH:mm:ss and an optional 1-6 digit fraction.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: str | Column) -> Column:

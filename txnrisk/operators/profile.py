@@ -108,19 +108,16 @@ def approx_describe_columns(transactions: DataFrame, columns=DESCRIBED_COLUMNS,
 
 def head_sample(transactions: DataFrame, n: int = 5) -> DataFrame:
     """The n transactions with the smallest ids, columns as stored, ranked 1..n."""
-    # A distributed top-k over the raw rows, widened only while repeats crowd
-    # out distinct ids; at most n ids ever reach the driver.
-    ids = transactions.select("transaction_id").filter(F.col("transaction_id").isNotNull())
-    window = n
-    while True:
-        top = ids.orderBy("transaction_id").limit(window)
-        found = sorted({r[0] for r in top.collect()})
-        if len(found) >= n or len(found) == 0 or window >= 1 << 40:
+    # One narrow scan finds the next id above the last, so repeats of an id cost nothing
+    # and at most n ids reach the driver.
+    ids, found = transactions.select("transaction_id"), []
+    while len(found) < n:
+        above = ids.filter(F.col("transaction_id") > found[-1]) if found else ids
+        least = above.agg(F.min("transaction_id")).first()[0]
+        if least is None:
             break
-        if top.count() < window:
-            break
-        window *= 4
-    first_ids = transactions.sparkSession.createDataFrame([(i,) for i in found[:n]], "transaction_id long")
+        found.append(least)
+    first_ids = transactions.sparkSession.createDataFrame([(i,) for i in found], "transaction_id long")
     rows = distinct_transactions(transactions.join(F.broadcast(first_ids), "transaction_id", "left_semi"))
     ranked = rows.withColumn("rank", F.row_number().over(Window.orderBy("transaction_id")).cast("int"))
     return ranked.select("rank", *transactions.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import cleaning, features, metrics, profile, rules
 from txnrisk.operators.trees import TreeModel, load_tree_model
 from txnrisk.plans import scoring
+from txnrisk.session import stored
 from txnrisk.sources import requests as request_source
 from txnrisk.sources.tables import read_table
 
@@ -73,7 +74,11 @@ def fill_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_transactions(_tx(spark, root))
+    """Clean and quarantined rows, written as one table each and read back."""
+    kept, quarantined = cleaning.split_clean(cleaning.clean_transactions(_tx(spark, root)))
+    return stored(kept, "clean_transactions", "clean").unionByName(
+        stored(quarantined, "clean_transactions", "quarantine")
+    )
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +200,8 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_model_versions(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.evaluate_at_thresholds(metrics.usable_scores(_scores(spark, root)))
+    """Metrics of every model version, written as a table and read back."""
+    return stored(metrics.evaluate_at_thresholds(metrics.usable_scores(_scores(spark, root))), "evaluate_model_versions")
 
 
 def risk_level_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +220,9 @@ def parse_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_requests(read_table(spark, root, "scoring_requests"), latest_model(spark, root))
+    """Scored requests, written as a table and read back."""
+    requests = read_table(spark, root, "scoring_requests")
+    return stored(scoring.score_requests(requests, latest_model(spark, root)), "score_requests")
 
 
 def score_requests_with_history(spark: SparkSession, root: str) -> DataFrame:
@@ -335,9 +343,13 @@ def smote_resample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_transaction_csv(spark: SparkSession, root: str) -> DataFrame:
-    from txnrisk.sources.csv_files import ingest_transaction_csv as ingest
+    """Typed and quarantined lines; each kind is also written as a table of its own."""
+    from txnrisk.session import job_folder
+    from txnrisk.sources import csv_files
 
-    return ingest(read_table(spark, root, "txn_csv_lines"))
+    lines = stored(csv_files.ingest_transaction_csv(read_table(spark, root, "txn_csv_lines")), "ingest_transaction_csv")
+    csv_files.write_ingested(lines, job_folder(spark, "ingest_transaction_csv"))
+    return lines
 
 
 def export_transactions_csv(spark: SparkSession, root: str) -> DataFrame:

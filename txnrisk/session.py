@@ -14,34 +14,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Jobs that cut lineage, save models or keep stream state write below it.
-    The setting must be present: on a cluster it points at storage every
-    executor can reach, so no job falls back to a machine-local folder.
+    Where the setting is absent, as in local tests, a folder in the warehouse
+    takes its place, the session's other shared location for tables.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # The warehouse is the session's other shared location for tables.
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "txnrisk-checkpoints")
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, setting `fallback` only when none is set."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = fallback
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of `job` under the checkpoint root."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return os.path.join(checkpoint_root(spark), job, run_id)
 
 
+def stored(df, job: str, table: str = "result"):
+    """Write `df` as a Parquet table of a fresh run of `job`, and read it from there."""
+    path = os.path.join(job_folder(df.sparkSession, job), table)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df):
     """Cut lineage: write `df` once to the session's checkpoint folder and read it back.
 

@@ -1,9 +1,8 @@
 """Continuous scoring of gateway requests with Structured Streaming.
 
-Requests arrive as Parquet files in a landing folder.  A stateful
-`dropDuplicates` on the transaction id keeps the first delivery of each
-transaction across all micro-batches (retries carry the same content, so the
-kept copy scores identically), the batch scoring expressions and SHAP
+Requests arrive as Parquet files in a landing folder.  State per transaction
+id keeps the first-received delivery of each transaction: the earliest of the
+micro-batch in which it first arrives.  The batch scoring expressions and SHAP
 reasons run unchanged on each micro-batch, and a file sink with a checkpoint
 gives exactly-once output: a restarted query resumes from its last committed
 batch without losing or repeating rows.
@@ -11,15 +10,30 @@ batch without losing or repeating rows.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnrisk.functions import norm_text, parse_event_time
 from txnrisk.operators.trees import TreeModel
 from txnrisk.plans.scoring import score_parsed_requests
 from txnrisk.sources.tables import SCORING_REQUESTS
 
+# Python workers receive this module's code with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _first_delivery(key, batches, state):
+    if state.exists:
+        return
+    state.update((True,))
+    yield pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="mergesort").head(1)
+
 
 def normalise_requests(raw: DataFrame) -> DataFrame:
     """Per-row typing of requests (no deduplication): event time, normalised text."""
@@ -46,7 +60,9 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 def scored_stream(requests: DataFrame, model: TreeModel) -> DataFrame:
     """First delivery per transaction, scored and explained."""
-    first = requests.dropDuplicates(["transaction_id"])
+    first = requests.groupBy("transaction_id").applyInPandasWithState(
+        _first_delivery, SCORING_REQUESTS, "taken boolean", "append", GroupStateTimeout.NoTimeout
+    )
     return score_parsed_requests(normalise_requests(first), model)
 
 
