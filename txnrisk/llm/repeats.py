@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk.session import materialize
+
 LENGTH = 100
 Q = 32
 SEGMENT_BITS = 20
@@ -230,7 +232,7 @@ def _seen(keys: DataFrame, name: str) -> DataFrame:
 
 
 def _listed(keys: DataFrame, name: str) -> DataFrame:
-    return keys.groupBy("doc_id").agg(F.collect_list("key").alias(name)).persist(StorageLevel.MEMORY_AND_DISK)
+    return keys.groupBy("doc_id").agg(F.collect_list("key").alias(name))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_characters: bool = False) -> DataFrame:
@@ -260,10 +262,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
     def known(table: DataFrame, lists: DataFrame, how: str = "left") -> DataFrame:
         return table.join(lists.hint("shuffle_hash"), "doc_id", how)
 
-    level = known(texts, _shared(_keys(texts, grams, length, q), "shared"), "inner")
-    runs = _seen(_keys(level, whole_runs, length, q, "shared"), "runs")
+    shared = _shared(_keys(texts, grams, length, q), "shared").persist(StorageLevel.MEMORY_AND_DISK)
+    level = known(texts, shared, "inner")
+    runs = materialize(_seen(_keys(level, whole_runs, length, q, "shared"), "runs"))
     level = known(level, runs)
-    level = known(level, _shared(_keys(level, sides, length, q, "shared", "runs"), "open"), "inner")
+    level = known(level, materialize(_shared(_keys(level, sides, length, q, "shared", "runs"), "open")), "inner")
     single = _seen(_keys(level, windows, length, q, "shared", "runs", "open"), "single")
     found = known(known(texts, runs), single)
 
