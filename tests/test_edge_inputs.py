@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators.profile import head_sample
 from txnrisk.plans import jobs, scoring
+from txnrisk.session import CHECKPOINT_KEY, checkpoint_root
 from txnrisk.sources.csv_files import ingest_transaction_csv
 from txnrisk.sources.requests import parse_scoring_requests
 from txnrisk.sources.tables import SCORING_REQUESTS, TRANSACTIONS, read_table
 from txnrisk.streaming.scoring import run_scoring_stream
+from txnrisk.streaming.user_features import run_user_feature_stream
 
 NOON = dt.datetime(2026, 11, 29, 12)
 
 
-def request(tid, received, time="2026-11-29 10:00:00", amount=10.0):
+def request(tid, received, time="2026-11-29 10:00:00", amount=10.0, user=7):
     # Made-up request for the test.
-    return (tid, 7, time, amount, "PURCHASE", "RETAIL", "WEB", "US", NOON + dt.timedelta(minutes=received))
+    return (tid, user, time, amount, "PURCHASE", "RETAIL", "WEB", "US", NOON + dt.timedelta(minutes=received))
 
 
 def test_only_one_carriage_return_is_dropped(spark):
@@ -52,6 +55,20 @@ def test_stream_scores_the_delivery_received_first(spark, sf0001, scratch):
     assert found == pytest.approx({r.transaction_id: r.fraud_probability for r in expected.collect()})
 
 
+def test_stream_features_count_each_transaction_once(spark, scratch):
+    landing = os.path.join(scratch, "landing-features-retries")
+    batches = [
+        [request(1, 1, "not a time"), request(2, 4, user=8), request(2, 3)],
+        [request(1, 5), request(2, 6, user=9), request(3, 7, "2026-11-29 11:00:00"), request(4, 8, "2026-11-29 09:00:00")],
+    ]
+    history = spark.createDataFrame([], TRANSACTIONS)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCORING_REQUESTS).coalesce(1).write.parquet(f"{landing}/c{i}")
+        found = run_user_feature_stream(spark, f"{landing}/c*/*.parquet", history, 99.0, os.path.join(scratch, "features-retries"))
+    rows = {r.transaction_id: (r.user_id, r.is_late, r.transaction_frequency_last_24h_user) for r in found.collect()}
+    assert rows == {2: (7, False, 0), 3: (7, False, 1), 4: (7, True, 0)}
+
+
 def test_first_transactions_despite_a_much_repeated_id(spark):
     row = (7, 1.0, "PURCHASE", "RETAIL", "WEB", "US", NOON, 0)
     ids = spark.range(3000).select(F.when(F.col("id") < 2990, 1).otherwise(F.col("id")).alias("transaction_id"))
@@ -61,6 +78,17 @@ def test_first_transactions_despite_a_much_repeated_id(spark):
     assert head_sample(rows.limit(0)).count() == 0
 
 
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, *default: default[0] if default else "/tables"))
+
+    assert checkpoint_root(session("local[2]")).startswith("/tables/")
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match=CHECKPOINT_KEY):
+            checkpoint_root(session(master))
+
+
 def test_written_tables_hold_all_rows(spark, sf0001):
     found = jobs.clean_transactions(spark, sf0001)
     folders = {os.path.basename(os.path.dirname(f)) for f in found.inputFiles()}

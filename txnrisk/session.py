@@ -14,13 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Jobs that cut lineage, save models or keep stream state write below it.
-    Where the setting is absent, as in local tests, a folder in the warehouse
-    takes its place, the session's other shared location for tables.
+    Where the setting is absent in a session of one local process, a folder in
+    the warehouse takes its place; on a cluster that is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "txnrisk-checkpoints")
     return root
 

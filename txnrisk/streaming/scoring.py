@@ -58,12 +58,16 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def scored_stream(requests: DataFrame, model: TreeModel) -> DataFrame:
-    """First delivery per transaction, scored and explained."""
-    first = requests.groupBy("transaction_id").applyInPandasWithState(
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """The delivery of each transaction that was received first."""
+    return requests.groupBy("transaction_id").applyInPandasWithState(
         _first_delivery, SCORING_REQUESTS, "taken boolean", "append", GroupStateTimeout.NoTimeout
     )
-    return score_parsed_requests(normalise_requests(first), model)
+
+
+def scored_stream(requests: DataFrame, model: TreeModel) -> DataFrame:
+    """First delivery per transaction, scored and explained."""
+    return score_parsed_requests(normalise_requests(first_deliveries(requests)), model)
 
 
 def start_scoring_stream(

@@ -1,10 +1,11 @@
 """Per-account history features kept current as scoring requests stream in.
 
+Of each transaction only the delivery received first counts, whatever account a
+retry names; if its time cannot be read, the transaction is left out.
 Each account's state holds its latest known time, the count and sum of its
-known amounts, the times of the last 24 hours and the transaction ids already
-taken.  State starts from the stored history (a per-account summary joined to
-the stream as a static table) and is updated by every request in arrival
-order, (received_at, transaction_id).  A request timed before the account's
+known amounts and the times of the last 24 hours.  State starts from the stored
+history (a per-account summary joined to the stream as a static table) and is
+updated by every request in arrival order, (received_at, transaction_id).  A request timed before the account's
 latest known time is flagged late and gets cold-start features, yet still
 joins the history.  `applyInPandasWithState` keeps the state in the
 checkpointed state store, so micro-batch boundaries and restarts never change
@@ -14,8 +15,8 @@ the result.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right, insort
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from txnrisk.config import MICROS_PER_DAY, RATIO_EPSILON
 from txnrisk.functions import epoch_micros
 from txnrisk.operators.cleaning import distinct_transactions
-from txnrisk.streaming.scoring import normalise_requests, request_stream
+from txnrisk.session import stored
+from txnrisk.streaming.scoring import first_deliveries, normalise_requests, request_stream
 
 # Python workers receive this module's code with each task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +38,7 @@ OUTPUT_SCHEMA = (
     "time_since_last_transaction_user double, transaction_frequency_last_24h_user long, "
     "user_avg_amount_history double, amount_deviation_from_avg double"
 )
-STATE_SCHEMA = "last_us long, n_amt long, sum_amt double, times array<long>, seen array<long>"
+STATE_SCHEMA = "last_us long, n_amt long, sum_amt double, times array<long>"
 
 
 def history_summary(transactions: DataFrame, history_end: str | None = None, window_us: int = MICROS_PER_DAY) -> DataFrame:
@@ -66,12 +68,11 @@ def history_summary(transactions: DataFrame, history_end: str | None = None, win
 def _advance(fill_mean: float, window_us: int):
     def update(key, batches, state):
         if state.exists:
-            last_us, n_amt, sum_amt, times, seen = state.get
+            last_us, n_amt, sum_amt, times = state.get
             times = list(times or [])
-            seen = set(seen or [])
             started = True
         else:
-            last_us, n_amt, sum_amt, times, seen = None, 0, 0.0, [], set()
+            last_us, n_amt, sum_amt, times = None, 0, 0.0, []
             started = False
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -84,13 +85,9 @@ def _advance(fill_mean: float, window_us: int):
                 n_amt = int(h["h_n_amt"])
                 sum_amt = float(h["h_sum_amt"]) if pd.notna(h["h_sum_amt"]) else 0.0
                 ht = h["h_times"]
-                times = [int(x) for x in ht] if ht is not None else []
+                times = sorted(int(x) for x in ht) if ht is not None else []
         out = []
         for r in pdf.itertuples(index=False):
-            tid = int(r.transaction_id)
-            if tid in seen:
-                continue
-            seen.add(tid)
             t = int(r.event_us)
             amt = None if pd.isna(r.transaction_amount) else float(r.transaction_amount)
             late = last_us is not None and t < last_us
@@ -98,19 +95,18 @@ def _advance(fill_mean: float, window_us: int):
                 gap, count, mean, ratio = -1.0, 0, fill_mean, 1.0
             else:
                 gap = (t - last_us) / 1e6 if last_us is not None else -1.0
-                arr = np.asarray(times, dtype=np.int64)
-                count = int(((arr > t - window_us) & (arr <= t)).sum()) if len(arr) else 0
+                count = len(times) - bisect_right(times, t - window_us)
                 prior = sum_amt / n_amt if n_amt > 0 else None
                 mean = prior if prior is not None else fill_mean
                 ratio = amt / (prior + RATIO_EPSILON) if (amt is not None and prior is not None) else 1.0
-            out.append((tid, int(r.user_id), r.event_time, late, gap, count, mean, ratio))
-            times.append(t)
+            out.append((int(r.transaction_id), int(r.user_id), r.event_time, late, gap, count, mean, ratio))
+            insort(times, t)
             last_us = t if last_us is None else max(last_us, t)
             if amt is not None:
                 n_amt += 1
                 sum_amt += amt
-            times = [x for x in times if x > last_us - window_us]
-        state.update((last_us, n_amt, sum_amt, times, sorted(seen)))
+            del times[: bisect_right(times, last_us - window_us)]
+        state.update((last_us, n_amt, sum_amt, times))
         if out:
             yield pd.DataFrame(
                 out,
@@ -131,7 +127,10 @@ def _advance(fill_mean: float, window_us: int):
 
 def user_feature_stream(requests: DataFrame, summary: DataFrame, fill_mean: float,
                         window_us: int = MICROS_PER_DAY) -> DataFrame:
-    """Streaming request features with late flags, per account in arrival order."""
+    """Streaming request features with late flags, per account in arrival order.
+
+    `requests` holds one delivery of each transaction.
+    """
     parsed = normalise_requests(requests).filter(F.col("event_time").isNotNull())
     parsed = parsed.withColumn("event_us", epoch_micros("event_time"))
     with_hist = parsed.join(summary, "user_id", "left")
@@ -144,23 +143,11 @@ def user_feature_stream(requests: DataFrame, summary: DataFrame, fill_mean: floa
     )
 
 
-def start_user_feature_stream(
-    spark: SparkSession,
-    landing: str,
-    summary: DataFrame,
-    fill_mean: float,
-    sink: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    out = user_feature_stream(request_stream(spark, landing, files_per_batch), summary, fill_mean)
-    return (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
+def _run(rows: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append all rows available now to Parquet files in `sink`."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    query: StreamingQuery = writer.trigger(availableNow=True).start(sink)
+    query.awaitTermination()
 
 
 def run_user_feature_stream(
@@ -172,12 +159,16 @@ def run_user_feature_stream(
     history_end: str | None = None,
     files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """Process every landed file to completion and return the committed features."""
-    summary = history_summary(transactions, history_end)
-    q = start_user_feature_stream(
-        spark, landing, summary, fill_mean, f"{folder}/sink", f"{folder}/checkpoint", files_per_batch
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    """Process every landed file to completion and return the committed features.
+
+    One query keeps first deliveries and a second one their accounts' state, each with its own
+    checkpoint below `folder`; a later call with the same folder goes on from there. The second
+    reads without a limit of files, so it takes whole micro-batches of the first and keeps the
+    order of arrival. The history is summarised once and written, not once per micro-batch.
+    """
+    summary = stored(history_summary(transactions, history_end), "account_history")
+    arrived = request_stream(spark, landing, files_per_batch)
+    _run(first_deliveries(arrived), f"{folder}/first", f"{folder}/first_checkpoint")
+    features = user_feature_stream(request_stream(spark, f"{folder}/first"), summary, fill_mean)
+    _run(features, f"{folder}/sink", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/sink")
