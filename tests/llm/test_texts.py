@@ -126,12 +126,16 @@ def test_main_text_of_a_page():
     assert main_text.main_text("just text") == "just text"
 
 
-def test_texts_that_a_host_repeats_in_place_are_template(spark):
+@pytest.mark.parametrize("broadcast_bytes", [main_text.BROADCAST_BYTES, -1])
+def test_texts_that_a_host_repeats_in_place_are_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
     body = "<html><body><div><p>Read on every day</p></div><article><p>Story {0} of {0}</p><p>End {0}</p></article><p>Call us</p>"
     div = "<html><body><div>Our slogan</div><div><p>Story {0} of {0}</p><p>Also {0}</p></div></body></html>"
     pages = [(i, f"http://a.org/{i}", body.format(i)) for i in range(12)] + [(20 + i, f"http://b.org/{i}", div.format(i)) for i in range(12)]
     pages += [(40 + i, "http://c.org/", "<p>A copied page stays</p>") for i in range(15)] + [(90, None, None)]
-    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = main_text.extract(rows.withColumns({"host": F.lit("old"), "frame": F.lit(1), "text": F.lit("old")}))
+    assert found.columns == ["page_id", "url", "host", "frame", "text"] and {r.host for r in found.collect()} == {"old"}
     texts = {r.page_id: r.text for r in found.collect()}
     assert texts[3] == "Story 3 of 3\n\nEnd 3" and texts[23] == "Story 3 of 3\n\nAlso 3"
     assert texts[45] == "A copied page stays" and texts[90] == "" and len(texts) == len(pages)
