@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_THRESHOLD, RISK_BANDS
-from txnrisk.functions import ratio_or_zero, risk_level
+from txnrisk.functions import ratio_or_zero, risk_level, safe_ratio
 from txnrisk.operators.ranking import descending_totals
 
 GROUP = ("model_version",)
@@ -358,6 +358,40 @@ def evaluate_at_thresholds(scored: DataFrame, group=GROUP) -> DataFrame:
     )
 
 
+def fraud_amount_by_threshold(scored: DataFrame, transactions: DataFrame, group=GROUP) -> DataFrame:
+    """Fraud money caught and missed, and legitimate money blocked, at 0.5 and at the F1-optimal threshold.
+
+    Each scored row takes the amount of its transaction, 0 where that is
+    missing.  Both thresholds are evaluated in one pass over the rows.
+    """
+    amounts = transactions.select("transaction_id", "transaction_amount").dropDuplicates(["transaction_id"])
+    tuned = optimal_threshold(scored, group).select(*group, F.col("threshold").alias("_tuned"))
+    rows = scored.join(amounts, "transaction_id", "left").join(F.broadcast(tuned), list(group), "left")
+    fraud, amount = F.col("is_fraud") == 1, F.coalesce("transaction_amount", F.lit(0.0))
+
+    def total(where: F.Column) -> F.Column:
+        return F.sum(F.when(where, amount).otherwise(0.0))
+
+    def outcome(kind: str, threshold: F.Column) -> F.Column:
+        alert = F.col("score") >= threshold
+        return F.struct(
+            F.lit(kind).alias("threshold_kind"),
+            F.first(threshold).alias("threshold"),
+            F.count_if(alert).alias("alerts"),
+            total(fraud).alias("fraud_amount"),
+            total(fraud & alert).alias("caught_amount"),
+            total(fraud & ~alert).alias("missed_amount"),
+            total((F.col("is_fraud") == 0) & alert).alias("blocked_amount"),
+        )
+
+    outcomes = rows.groupBy(*group).agg(
+        F.array(outcome("default", F.lit(DEFAULT_THRESHOLD)), outcome("tuned", F.col("_tuned"))).alias("o")
+    )
+    return outcomes.select(*group, F.inline("o")).withColumn(
+        "caught_share", safe_ratio(F.col("caught_amount"), F.col("fraud_amount"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 _USABLE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM model_scores),
@@ -509,3 +543,18 @@ SELECT transaction_id, model_version, score, CAST(score >= 0.5 AS INTEGER) AS de
          AS risk_level
 FROM d
 """
+
+FRAUD_AMOUNT_BY_THRESHOLD_SQL = _USABLE_SQL + """
+, t AS (SELECT model_version, 'default' AS threshold_kind, 0.5 AS threshold FROM opt
+        UNION ALL SELECT model_version, 'tuned', threshold FROM opt),
+a AS (SELECT u.*, coalesce(x.transaction_amount, 0) AS amount
+      FROM u LEFT JOIN (SELECT DISTINCT transaction_id, transaction_amount FROM transactions) x USING (transaction_id)),
+m AS (SELECT t.model_version, t.threshold_kind, CAST(t.threshold AS DOUBLE) AS threshold,
+             count(*) FILTER (WHERE score >= t.threshold) AS alerts,
+             coalesce(sum(amount) FILTER (WHERE is_fraud = 1), 0) AS fraud_amount,
+             coalesce(sum(amount) FILTER (WHERE is_fraud = 1 AND score >= t.threshold), 0) AS caught_amount,
+             coalesce(sum(amount) FILTER (WHERE is_fraud = 1 AND score < t.threshold), 0) AS missed_amount,
+             coalesce(sum(amount) FILTER (WHERE is_fraud = 0 AND score >= t.threshold), 0) AS blocked_amount
+      FROM t JOIN a ON t.model_version = a.model_version GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN fraud_amount <> 0 THEN caught_amount / fraud_amount END AS caught_share FROM m
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.config import CATEGORICAL_COLUMNS
-from txnrisk.functions import norm_text, safe_ratio
+from txnrisk.config import CATEGORICAL_COLUMNS, MICROS_PER_HOUR
+from txnrisk.functions import epoch_micros, norm_text, safe_ratio
 from txnrisk.operators.cleaning import distinct_transactions
 from txnrisk.operators.ranking import exact_quantiles
 
@@ -202,6 +202,28 @@ def user_risk_profile(transactions: DataFrame, user_homes: DataFrame) -> DataFra
     )
 
 
+def account_skew_report(transactions: DataFrame) -> DataFrame:
+    """Rows, share of all rows and busiest clock hour of every account, the largest one marked.
+
+    Counts the rows that history features use: distinct transactions with a
+    time.  They are counted per account and hour before the account shuffle.
+    """
+    rows = distinct_transactions(transactions.filter(F.col("timestamp").isNotNull()))
+    hours = rows.groupBy("user_id", F.floor(epoch_micros("timestamp") / MICROS_PER_HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    accounts = hours.groupBy("user_id").agg(F.sum("n").alias("txn_count"), F.max("n").alias("busiest_hour_rows"))
+    size_then_id = F.struct("txn_count", -F.col("user_id"))
+    whole = accounts.agg(F.sum("txn_count").alias("all_rows"), F.max_by("user_id", size_then_id).alias("largest"))
+    return accounts.crossJoin(F.broadcast(whole)).select(
+        "user_id",
+        "txn_count",
+        (F.col("txn_count") / F.col("all_rows")).alias("share"),
+        "busiest_hour_rows",
+        (F.col("user_id") == F.col("largest")).alias("is_largest"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 DATASET_SUMMARY_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transactions)
@@ -291,3 +313,12 @@ SELECT transaction_id, user_id, transaction_amount, transaction_type, merchant_c
        CASE WHEN reason IS NULL THEN 'ok' ELSE 'quarantined' END AS status, reason
 FROM r
 """
+
+ACCOUNT_SKEW_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transactions WHERE "timestamp" IS NOT NULL),
+h AS (SELECT user_id, date_trunc('hour', "timestamp") AS hour, count(*) AS n FROM t GROUP BY 1, 2),
+a AS (SELECT user_id, CAST(sum(n) AS BIGINT) AS txn_count, max(n) AS busiest_hour_rows FROM h GROUP BY 1)
+SELECT user_id, txn_count, txn_count / sum(txn_count) OVER () AS share, busiest_hour_rows,
+       row_number() OVER (ORDER BY txn_count DESC, user_id) = 1 AS is_largest
+FROM a
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning, features, metrics, profile, rules
 from txnrisk.operators.trees import TreeModel, load_tree_model
-from txnrisk.plans import scoring
+from txnrisk.plans import landing, monitoring, scoring, synth
 from txnrisk.session import stored
 from txnrisk.sources import requests as request_source
 from txnrisk.sources.tables import read_table
@@ -109,6 +109,10 @@ def user_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.user_risk_profile(_tx(spark, root), _homes(spark, root))
 
 
+def account_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    return profile.account_skew_report(_tx(spark, root))
+
+
 # ---- scenario rules and labels -------------------------------------------------
 
 
@@ -204,6 +208,10 @@ def evaluate_model_versions(spark: SparkSession, root: str) -> DataFrame:
     return stored(metrics.evaluate_at_thresholds(metrics.usable_scores(_scores(spark, root))), "evaluate_model_versions")
 
 
+def fraud_amount_by_threshold(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.fraud_amount_by_threshold(metrics.usable_scores(_scores(spark, root)), _tx(spark, root))
+
+
 def risk_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.risk_level_counts(_scores(spark, root))
 
@@ -243,6 +251,15 @@ def top_contributions(spark: SparkSession, root: str) -> DataFrame:
     return scoring.top_contributions(_tx(spark, root), latest_model(spark, root))
 
 
+def global_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.global_feature_importance(_tx(spark, root), latest_model(spark, root))
+
+
+def request_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    fill_mean = latest_model(spark, root).fill_mean
+    return monitoring.request_drift_report(read_table(spark, root, "scoring_requests"), _tx(spark, root), fill_mean)
+
+
 # ---- encoding and sampling ------------------------------------------------------
 
 
@@ -352,6 +369,19 @@ def ingest_transaction_csv(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def load_landed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """History and landed rows as one written table; bad lines go to a quarantine table."""
+    lines = ingest_transaction_csv(spark, root)
+    return stored(landing.add_landed(_tx(spark, root), lines), "load_landed_transactions")
+
+
+def monitor_live_model(spark: SparkSession, root: str) -> DataFrame:
+    """Daily quality of the latest model on newly landed transactions."""
+    model = latest_model(spark, root)
+    scored = stored(landing.score_landed(load_landed_transactions(spark, root), model), "monitor_live_model")
+    return landing.daily_quality(scored, model.threshold)
+
+
 def export_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write every transaction row as CSV under a fresh job folder and read it back."""
     from txnrisk.session import job_folder
@@ -363,10 +393,13 @@ def export_transactions_csv(spark: SparkSession, root: str) -> DataFrame:
 # ---- generation and training -------------------------------------------------------
 
 
-def generate_labelled_transactions(spark: SparkSession, root: str) -> DataFrame:
-    from txnrisk.plans.synth import generate_like
+def assign_home_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Drawn home countries, written as a table that labelling can use as its account table."""
+    return stored(synth.assign_home_countries(_tx(spark, root)), "assign_home_countries")
+
 
-    return generate_like(_tx(spark, root), _homes(spark, root))
+def generate_labelled_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_like(_tx(spark, root), _homes(spark, root))
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:

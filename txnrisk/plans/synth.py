@@ -20,6 +20,7 @@ from txnrisk.config import (
     COUNTRIES,
     DEVICES,
     FRAUD_RATIO,
+    HOME_COUNTRIES,
     LABEL_NOISE,
     MERCHANT_CATEGORIES,
     SEED,
@@ -37,6 +38,17 @@ def _pick(values, tag: str, seed: int) -> F.Column:
     return F.element_at(arr, idx)
 
 
+def assign_home_countries(transactions: DataFrame, seed: int = SEED) -> DataFrame:
+    """A home country for every account, drawn evenly and always the same for one account.
+
+    Stands in for an account table when transactions come without one; where
+    the account transacts plays no part.
+    """
+    place = F.floor(uniform("home", "user_id", seed) * F.lit(len(HOME_COUNTRIES))).cast("int") + 1
+    countries = F.array(*[F.lit(c) for c in HOME_COUNTRIES])
+    return transactions.select("user_id").distinct().select("user_id", F.element_at(countries, place).alias("home_country"))
+
+
 def generate_transactions(
     user_homes: DataFrame,
     n_rows: int,
@@ -110,3 +122,12 @@ def generate_like(transactions: DataFrame, user_homes: DataFrame, seed: int = SE
     span = max(1, int((stats["hi"] - stats["lo"]).total_seconds()))
     rows = generate_transactions(user_homes, int(stats["n"]), str(stats["lo"]), span, seed)
     return label_generated(rows, user_homes, seed=seed)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+ASSIGN_HOME_COUNTRIES_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM transactions)
+SELECT user_id, ['BR', 'US', 'UK', 'FR', 'DE'][1 + CAST(floor(
+         5 * ((('0x' || substr(md5('42:home:' || user_id), 1, 8))::BIGINT + 0.5) / 4294967296)) AS INTEGER)] AS home_country
+FROM u
+"""
