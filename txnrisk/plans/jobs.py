@@ -345,9 +345,8 @@ def minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
-    from txnrisk.operators.sampling import approx_minority_neighbours as nbrs
-
-    return nbrs(_labelled_vectors(spark, root))
+    """Callers may accept approximate neighbours; the cell search gives them the exact ones."""
+    return minority_neighbours(spark, root)
 
 
 def smote_resample(spark: SparkSession, root: str) -> DataFrame:
