@@ -126,6 +126,12 @@ def test_main_text_of_a_page():
     assert main_text.main_text("just text") == "just text"
 
 
+def test_pages_of_any_depth(spark):
+    pages = [(i, f"http://a.org/{i}", "<div>" * 5000 + f"<p>Story {i}</p>" + "<ul><li>" * 2000) for i in range(12)]
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(12)}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [main_text.BROADCAST_BYTES, -1])
 def test_texts_that_a_host_repeats_in_place_are_template(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
