@@ -126,6 +126,20 @@ def test_main_text_of_a_page():
     assert main_text.main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article><p>Intro <a class="related">x</a> more</p><p>Rest</p></article>', "Intro more\n\nRest"),
+        ('<p>Intro <span class=comments><span>3</span> <b>new</b> replies</span>more<p>Rest', "Intro more\n\nRest"),
+        ("<p>Intro <a class=related>x<p>Rest</p></a><p>End", "Intro\n\nRest\n\nEnd"),
+        ("<div>Intro <a class=promo><div>x</div>y</a> more</div>Rest", "Intro more\n\nRest"),
+        ("<div>Intro <span class=ad>x</div>Rest<img class=ad> of it", "Intro\n\nRest of it"),
+    ],
+)
+def test_text_goes_on_after_an_inline_aside(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_pages_of_any_depth(spark):
     pages = [(i, f"http://a.org/{i}", "<div>" * 5000 + f"<p>Story {i}</p>" + "<ul><li>" * 2000) for i in range(12)]
     found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
