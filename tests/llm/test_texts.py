@@ -140,6 +140,21 @@ def test_text_goes_on_after_an_inline_aside(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><p>Text</p>',
+        '<body class="sidebar"><p>Text</p>',
+        '<div class="content no-sidebar"><p>Text</p></div>',
+        '<article class="post comments-open related"><p>Text</p></article>',
+        '<div><h1 class="main-title"></h1><p>Text</p></div>',
+        '<div class="site-footer">x</div><div id="main"><p>Text</p><ul class="related-posts"><li>x</ul></div><p>x</p>',
+    ],
+)
+def test_only_whole_names_mark_asides_and_articles(page):
+    assert main_text.main_text(page) == "Text"
+
+
 def test_pages_of_any_depth(spark):
     pages = [(i, f"http://a.org/{i}", "<div>" * 5000 + f"<p>Story {i}</p>" + "<ul><li>" * 2000) for i in range(12)]
     found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
