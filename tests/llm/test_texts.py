@@ -193,6 +193,27 @@ def test_links_in_pages(spark):
     assert {tuple(r) for r in found} == {("http://a.org/x", "http://a.org/y"), ("http://b.org/", "https://c.org/z")}
 
 
+def test_pages_told_apart_by_their_query_are_judged_apart(spark):
+    urls = ["http://a.org/index.php?id=1", "http://a.org/index.php?id=2", "http://a.org/index.php", "http://b.net/x?id=3", None]
+    links = [("https://a.org/index.php?id=1#top", "http://b.net/x?id=3"), (None, "http://b.net/x?id=3")]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
+    found = url_rules.judge(pages, spark.createDataFrame(links, "source string, target string")).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "allow", "block", "allow"]
+
+
+def test_relative_links_start_from_the_page(spark):
+    page = "http://a.org/b/c?q=1"
+    targets = ["next.html", "../d/./e?x=1&amp;y=http://z.org", "?p=2", "/f/../g/..", "//H.org/i", "../../../k", "#top", "mailto:x", "https://l.org"]
+    expected = ["/b/next.html", "/d/e?x=1&y=http://z.org", "/b/c?p=2", "/", None, "/k", "/b/c?q=1"]
+    whole = [*(p and "http://a.org" + p for p in expected), None, "https://l.org"]
+    whole[4] = "http://H.org/i"
+    pages = [(f"{page}#{i}", f'<meta http-equiv="refresh" content="0;url={t}">') for i, t in enumerate(targets)]
+    pages += [("http://a.org", "<link rel=canonical href=m>"), ("http://a.org/n", '<base href="/o/"><link rel=canonical href=m>'), ("none", "<link rel=canonical href=m>")]
+    found = {r.source: r.target for r in url_rules.page_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert [found.pop(f"{page}#{i}", None) for i in range(len(targets))] == whole
+    assert found == {"http://a.org": "http://a.org/m", "http://a.org/n": "http://a.org/o/m"}
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)

@@ -32,7 +32,8 @@ RULES = (
 )
 CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
-ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
+ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 
 
 def host_of(url: Column) -> Column:
@@ -45,6 +46,24 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The query with its question mark, or empty."""
+    return F.coalesce(F.regexp_extract(url, ADDRESS, 3), F.lit(""))
+
+
+def resolved(to: Column, url: Column) -> Column:
+    """The whole address that a link `to` on the page `url` leads to."""
+    path, rest = F.regexp_extract(to, r"^[^?#]*", 0), F.regexp_extract(to, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)", 1))
+    steps = F.split(F.regexp_replace(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path)), r"(/\.\.?)$", "$1/"), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, s: F.when(s == "..", up(done)).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+    there = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/")
+    same = F.concat(path_of(url), F.when(rest.startswith("?"), rest).otherwise(query_of(url)))
+    local = F.concat(F.lit("http://"), host_of(url), F.when(path == "", same).otherwise(F.concat(there, rest)))
+    return F.when(to.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to)).otherwise(local)
+
+
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """The longest rule that fits, as a struct of its name and verdict; allow wins between equals."""
     found = F.lit(None)
@@ -57,35 +76,40 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) addresses joined by a page's canonical link or its redirect.
 
-    Links may be whole addresses, or begin with `//` or `/`; others name no host and are left out.
+    Links are read as browsers do: relative ones start from the page's address, or from its base
+    element. Links to anything but `scheme://` addresses are left out, and so are pages without one.
     """
     tags = F.array(F.regexp_extract("html", CANONICAL, 0), F.regexp_extract("html", REFRESH, 0))
-    tag = pages.where("url is not null and html is not null").select("url", F.explode(tags).alias("tag")).where("tag != ''")
-    to = F.trim(F.regexp_extract("tag", r"(?is)\b(?:href\s*=|url\s*=)\s*[\"']?\s*([^\"'\s>]+)", 1))
-    scheme, site = F.lit("http:"), F.concat(F.lit("http://"), host_of(F.col("url")))
-    whole = F.when(to.startswith("//"), F.concat(scheme, to)).when(to.startswith("/"), F.concat(site, to)).otherwise(to)
-    return tag.select(F.col("url").alias("source"), whole.alias("target")).where(F.col("target").contains("://"))
+    linked = pages.where(F.col("url").contains("://") & F.col("html").isNotNull())
+    tag = linked.select("url", F.regexp_extract("html", BASE, 1).alias("base"), F.explode(tags).alias("tag")).where("tag != ''")
+    plain = lambda c: F.regexp_replace(c, r"(?i)&(amp|#38|#x26);", "&")
+    to = F.regexp_extract("tag", r"(?is)\b(?:href\s*=|url\s*=)\s*[\"']?\s*([^\"'\s>]+)", 1)
+    links = tag.select("url", resolved(plain("base"), F.col("url")).alias("base"), plain(to).alias("to")).where("to != ''")
+    return links.select(F.col("url").alias("source"), resolved(F.col("to"), F.col("base")).alias("target")).where(
+        F.col("target").rlike("^[^/?#]+://")
+    )
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """`pages` (url, ...) with host, path, rule and verdict, from links (source, target).
 
-    An address is its host and path; scheme, query and fragment do not tell pages apart. Its own
-    longest rule decides. Without one, it is allowed if a linked address has an allow rule, else
+    An address is its host, path and query; scheme and fragment do not tell pages apart. Its own
+    longest rule decides, whatever the query. Without one, it is allowed if a linked address has an allow rule, else
     blocked if one has a block rule, else allowed. A null url, or one without `://`, has empty
     host and path, no rule and no aliases. Columns of those four names in `pages` are replaced.
     """
-    node = lambda c: F.concat(host_of(F.col(c)), F.lit(" "), path_of(F.col(c)))
+    whole = lambda c: F.concat(host_of(c), F.lit(" "), path_of(c), query_of(c))
+    node = lambda c: F.when(F.col(c).contains("://"), whole(F.col(c)))
     groups = connected_components(links.select(node("source").alias("src"), node("target").alias("dst")))
     parts = F.split("node", " ", 2)
-    judged = groups.select("node", "component", matching_rule(parts[0], parts[1], rules)["verdict"].alias("by_rule"))
+    judged = groups.select("node", "component", matching_rule(parts[0], F.substring_index(parts[1], "?", 1), rules)["verdict"].alias("by_rule"))
     shared = judged.groupBy("component").agg(F.min("by_rule").alias("shared")).where("shared is not null")
     aliases = judged.join(shared, "component").select("node", "shared")
     rows = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     own = matching_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumns({"rule": own["rule"], "verdict": own["verdict"]})
     return (
-        rows.join(aliases, F.concat("host", F.lit(" "), "path") == F.col("node"), "left")
+        rows.join(aliases, node("url") == F.col("node"), "left")
         .withColumn("verdict", F.coalesce("verdict", "shared", F.lit("allow")))
         .drop("node", "shared")
     )
