@@ -89,6 +89,63 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert found == [(0, "MIT", 1, 2), (2, "MIT", 1, 1)]
 
 
+APACHE = """Copyright 2020 Some Body
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+BSD2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD3 = f"""{BSD2}
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GNU = """# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {} Public License
+# as published by the Free Software Foundation; either version {}
+# of the License, or (at your option) any later version."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        (APACHE, "Apache-2.0"), (MIT, "MIT"), (ISC, "ISC"), (BSD2, "BSD-2-Clause"), (BSD3, "BSD-3-Clause"), (MPL, "MPL-2.0"),
+        (GNU.format("General", "2"), "GPL-2.0"), (GNU.format("General", "3"), "GPL-3.0"), (GNU.format("Lesser General", "2.1"), "LGPL-2.1"),
+        ("                  GNU GENERAL PUBLIC LICENSE\n                    Version 2, June 1991\n", "GPL-2.0"),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", "MIT"),
+        ("The code is released under the terms of the\nGNU LGPL v3 or later.", "LGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("Use is not licensed under the MIT License.", None), ("It is licensed under the MIT umbrella.", None),
+    ],
+)
+def test_standard_notices_are_recognised(text, licence):
+    found = licences.Rules(licences.SENTENCES, licences.RULES).notices(f"Some text.\n{text}\nMore text.")
+    assert [name for name, _, _ in found] == ([licence] if licence else [])
+
+
 def test_chat_windows_hold_each_turn_once_and_learn_each_answer_once(spark):
     rng, rows = random.Random(6), []
     marks = ["</turn>\n", "### user\n", "\\", "\\t", "\n", "plain words", "é👩", "\\\\h### "]

@@ -1,7 +1,7 @@
 """Licence notices in texts, found sentence by sentence.
 
-Each known licence sentence has an identifier. A text becomes the sequence of identifiers of its
-sentences, and a licence is found where its rule, an ordered list of identifiers, matches.
+Each known licence sentence has an identifier, and a licence is found where its rule, an ordered
+list of identifiers, matches. Sentences may be wrapped over lines, also in a source comment.
 """
 
 from __future__ import annotations
@@ -13,35 +13,112 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of public licence notices, after `normalised`.
+# How short notices begin, as in "this project is licensed under the terms of the", and how they may end.
+LEAD = re.compile(
+    r"(?:(?:this|the|these|all|our|it)\s(?:\w+\s){0,5}?(?:is|are)\s)?(?:(?:free|open|source|software|made)\s(?:and\s)?){0,4}"
+    r"(?:licensed|licenced|released|distributed|available|published|provided|covered|shared)\sunder\s(?:the\sterms\s(?:and\sconditions\s)?of\s)?(?:(?:the|an?)\s)?"
+)
+TRAIL = r"(?:\sthe\slicense)?(?:\ssee\s(?:\w+\s){1,12}?(?:details|information|text|terms|file))?"
+
+
+def _names() -> dict[str, tuple[str, ...]]:
+    """Licences and the names that short notices give them, after `normalised`."""
+    names = {
+        "MIT": ("mit license", "mit", "mit expat license", "expat license"),
+        "Apache-2.0": ("apache license version 2 0", "apache license version 2", "apache license 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0", "apache 2 license"),
+        "BSD-2-Clause": ("bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause simplified license"),
+        "BSD-3-Clause": ("bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "revised bsd license", "bsd 3 clause new or revised license"),
+        "BSD": ("bsd license", "bsd style license"),
+        "ISC": ("isc license", "isc"),
+        "MPL-2.0": ("mozilla public license version 2 0", "mozilla public license 2 0", "mozilla public license v2 0", "mozilla public license v 2 0", "mpl 2 0", "mpl 2 0 license"),
+        "CC0-1.0": ("cc0 1 0", "cc0 1 0 universal", "cc0 1 0 license", "creative commons zero v1 0 universal license"),
+    }
+    words = {"by": "attribution", "nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+    for code in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"):
+        for v, whole in (("4 0", " international"), ("3 0", " unported")):
+            long = " ".join(words[c] for c in code.split())
+            forms = [f"cc {code} {v}", *(f"creative commons {n} {v}{w}" for n in {long, long.replace("noncommercial", "non commercial")} for w in ("", whole))]
+            names[f"CC-{code.replace(' ', '-').upper()}-{v.replace(' ', '.')}"] = tuple(f + end for f in forms for end in ("", " license"))
+    for kind, short, versions in (("", "gpl", ("2", "3")), ("lesser ", "lgpl", ("2 1", "3")), ("affero ", "agpl", ("3",))):
+        for v in versions:
+            full, numbers = f"gnu {kind}general public license", [v] if " " in v else [v, f"{v} 0"]
+            forms = [f"{n} {p}{x}" for n in (full, f"gnu {short}", short) for p in ("version ", "v", "v ", "") for x in numbers]
+            forms += [f"{short}v{x}" for x in numbers] + [f"gnu {short}v{x}" for x in numbers]
+            later = ("", " license", " only", " or later", " or any later version", " or at your option any later version")
+            names[f"{short.upper()}-{v.replace(' ', '.') if ' ' in v else v + '.0'}"] = tuple(f + end for f in forms for end in later)
+    return names
+
+
+# Sentences of public licences and their headers, after `normalised`; * stands for up to 12 words.
 SENTENCES = {
-    "mit-short": "released under the mit license",
-    "mit-short-2": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the rights to use "
     "copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software "
     "is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
     "of the software",
-    "apache-short": "licensed under the apache license version 2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-2": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advert": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd-names": "neither the name of * may be used to endorse or promote products derived from this software without specific prior "
+    "written permission",
+    "bsd-names-2": "the name of * may not be used to endorse or promote products derived from this software without specific prior "
+    "written permission",
     "apache-comply": "you may not use this file except in compliance with the license",
-    "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl3-short-2": "licensed under the gnu general public license version 3",
-    "cc-by-nc-short": "licensed under cc by nc 4 0",
-    "cc-by-short": "licensed under cc by 4 0",
+    "apache-title": "apache license version 2 0 january 2004",
+    "mpl-header": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "cc0-title": "cc0 1 0 universal",
+    "mpl-title": "mozilla public license version 2 0",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl2-title": "gnu library general public license version 2 june 1991",
+    "lgpl21-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
 }
 # Licence and the sentences that make it, in order; the longest rule at a place wins.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-short",)),
-    ("MIT", ("mit-short-2",)),
-    ("Apache-2.0", ("apache-short", "apache-comply")),
-    ("Apache-2.0", ("apache-short",)),
-    ("GPL-3.0", ("gpl3-short",)),
-    ("GPL-3.0", ("gpl3-short-2",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
-    ("CC-BY-4.0", ("cc-by-short",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-2",)),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advert")),
+    ("Apache-2.0", ("apache-title",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("MPL-2.0", ("mpl-header",)),
+    ("MPL-2.0", ("mpl-title",)),
+    ("GPL-2.0", ("gpl2-title",)),
+    ("GPL-3.0", ("gpl3-title",)),
+    ("LGPL-2.0", ("lgpl2-title",)),
+    ("LGPL-2.1", ("lgpl21-title",)),
+    ("LGPL-3.0", ("lgpl3-title",)),
+    ("AGPL-3.0", ("agpl3-title",)),
 )
+for _licence, _forms in _names().items():
+    for _form in _forms:
+        SENTENCES[_form] = f"licensed under the {_form}"
+        RULES += ((_licence, (_form,)),)
+        if _licence == "Apache-2.0":
+            RULES += ((_licence, (_form, "apache-comply")),)
+for _kind, _name, _versions in (("", "GPL", "2 3"), ("lesser ", "LGPL", "2.1 3"), ("library ", "LGPL", "2"), ("affero ", "AGPL", "3")):
+    for _v in _versions.split():
+        _terms, _number = f"you can redistribute it and or modify it under the terms of the gnu {_kind}general public license", _v.replace(".", " ")
+        for _i, _rest in enumerate((
+            f"as published by the free software foundation either version {_number} of the license or at your option any later version",
+            f"as published by the free software foundation version {_number} of the license",
+            f"version {_number} as published by the free software foundation",
+        )):
+            SENTENCES[f"{_kind}{_v}-header-{_i}"] = f"{_terms} {_rest}"
+            RULES += ((f"{_name}-{_v if '.' in _v else _v + '.0'}", (f"{_kind}{_v}-header-{_i}",)),)
 END = re.compile(r"(?<=[.!?:;])\s+|\n+")
 WORD = re.compile(r"[^\W_]+")
 
@@ -50,33 +127,61 @@ def normalised(sentence: str) -> str:
     return " ".join(WORD.findall(sentence.lower()))
 
 
-def licences_in(text: str | None, sentences: dict[str, str], rules: tuple) -> Iterator[tuple[str, int, int]]:
-    """Licence, place of its first sentence and number of sentences, for each notice in a text.
-
-    Identifiers must follow one another, but sentences without one may stand between them only if
-    they are empty. Notices do not overlap.
-    """
-    ids = [sentences.get(s) for s in map(normalised, END.split(text or "")) if s]
-    at = 0
-    while at < len(ids):
-        fits = [(len(rule), name) for name, rule in rules if ids[at] is not None and tuple(ids[at : at + len(rule)]) == rule]
-        if fits:
-            n, name = max(fits, key=lambda f: f[0])
-            yield name, at, n
-        at += n if fits else 1
+class Rules:
+    """Rules as patterns over normalised sentences and lines, one to a line, by their first word."""
+
+    def __init__(self, sentences: dict[str, str], rules: tuple) -> None:
+        self.whole, self.short = {}, {}
+        for name, ids in rules:
+            texts = [" ".join("*" if w == "*" else normalised(w) for w in sentences[i].split()) for i in ids]
+            lead = LEAD.match(texts[0])
+            texts[0] = texts[0][lead.end() :] if lead else texts[0]
+            parts = [r"\s".join(r"\w+(?:\s\w+){0,11}?" if w == "*" else w for w in " ".join(t.split()).split(" ")) for t in texts]
+            parts[0] += TRAIL if lead else ""
+            # Items of a list may be numbered.
+            pattern = r"\n(?:(?:\d\d?|[a-z])\n)?".join(parts) + r"(?=\n|\Z)"
+            (self.short if lead else self.whole).setdefault(texts[0].split()[0], []).append((len(ids), name, pattern))
+        for group in (self.whole, self.short):
+            for found in group.values():
+                found[:] = [(n, name, re.compile(pattern)) for n, name, pattern in found]
+        starts = "|".join([*self.whole, LEAD.pattern])
+        self.start = re.compile(rf"^(?:{starts})", re.M)
+
+    def notices(self, text: str | None) -> Iterator[tuple[str, int, int]]:
+        """Licence, place of its first sentence and number of sentences, for each notice in a text.
+
+        A line of a wrapped sentence counts as a sentence. Those of a notice must follow one
+        another, and only empty ones may stand between them. Notices do not overlap.
+        """
+        lines = "\n".join(s for s in map(normalised, END.split(text or "")) if s)
+        at = counted = line = 0
+        while start := self.start.search(lines, at):
+            begin, fits = start.start(), []
+            lead = LEAD.match(lines, begin)
+            for where, group in ((begin, self.whole), (lead.end() if lead else -1, self.short)):
+                word = WORD.match(lines, where) if where >= 0 else None
+                for n, name, pattern in group.get(word[0], ()) if word else ():
+                    if found := pattern.match(lines, where):
+                        fits.append((n, found.end(), name))
+            line, counted = line + lines.count("\n", counted, begin), begin
+            at = begin + 1
+            if fits:
+                _, at, name = max(fits)
+                yield name, line, lines.count("\n", begin, at) + 1
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
     """(doc_id, licence, at_sentence, n_sentences) of every licence notice in `docs` (doc_id, text, ...).
 
-    Case, marks and white space do not matter. Null and empty texts have no notices; rows that
-    repeat a doc_id are reported for each row. A notice must be a sentence or line of its own.
+    Case, marks, line breaks and white space do not matter. Null and empty texts have no notices;
+    rows that repeat a doc_id are reported for each row. A notice must begin and end with a sentence
+    or line. GPL versions are told apart, but not whether later versions are allowed.
     """
-    known = {normalised(text): name for name, text in sentences.items()}
+    known = Rules(sentences, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d.as_py(), *f) for d, t in zip(batch["doc_id"], batch["text"]) for f in licences_in(t.as_py(), known, rules)]
+            rows = [(d.as_py(), *f) for d, t in zip(batch["doc_id"], batch["text"]) for f in known.notices(t.as_py())]
             columns, kinds = zip(*rows) if rows else [()] * 4, (pa.int64(), pa.string(), pa.int32(), pa.int32())
             names = ["doc_id", "licence", "at_sentence", "n_sentences"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
