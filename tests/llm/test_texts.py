@@ -233,6 +233,12 @@ def test_texts_that_a_host_repeats_in_place_are_template(spark, monkeypatch, bro
     assert texts[45] == "A copied page stays" and texts[90] == "" and len(texts) == len(pages)
 
 
+def test_near_copies_of_an_article_keep_their_shared_text(spark):
+    page = "<body><div>Our slogan</div><article><p>A shared paragraph</p><p>Seen {0} times</p></article>"
+    rows = spark.createDataFrame([(i, "http://a.org/", page.format(i)) for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract(rows).collect()} == {i: f"A shared paragraph\n\nSeen {i} times" for i in range(12)}
+
+
 def test_rules_and_aliases(spark):
     urls = ["http://A.net/x", "https://www.example.net/en/1?q", "http://example.com/de/", "http://one.org/a", "http://two.org/b",
             "http://three.org/fr/c", "http://net", None, "no address", "http://notexample.com/de/", "http://four.org/d"]
