@@ -413,15 +413,23 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def randomized_search(spark: SparkSession, root: str) -> DataFrame:
-    from txnrisk.plans import training
+    """Mean F1 of 20 random settings; the best one is refitted and published with the results."""
+    return randomized_search_fast(spark, root).drop("fold_f1", "scored_rows")
+
+
+def randomized_search_fast(spark: SparkSession, root: str) -> DataFrame:
+    """The same search with the F1 of every fold and the number of rows scored."""
+    from txnrisk.plans import publishing, search, training
     from txnrisk.session import job_folder
 
     data = training.prepare_training(_tx(spark, root), fit_on="labelled")
-    table, best = training.randomized_search(data)
-    folder = job_folder(spark, "randomized_search")
-    table.write.mode("overwrite").parquet(f"{folder}/search")
-    training.gbt(best).fit(data.train).write().overwrite().save(f"{folder}/model")
-    return spark.read.parquet(f"{folder}/search")
+    binned = search.bin_training(data.train)
+    tried, best = search.randomized_search(spark, binned)
+    model = search.refit(binned, best)
+    fill_mean = training.history_fill(_tx(spark, root))
+    tables = publishing.model_tables(spark, model, data.preprocessor, "searched", training.DEFAULT_THRESHOLD, fill_mean)
+    version = publishing.publish(spark, job_folder(spark, "randomized_search"), tables | {"search": tried})
+    return spark.read.parquet(f"{version}/search.parquet")
 
 
 def baseline_models(spark: SparkSession, root: str) -> DataFrame:
