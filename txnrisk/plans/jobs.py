@@ -345,8 +345,10 @@ def minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, root: str) -> DataFrame:
-    """Callers may accept approximate neighbours; the cell search gives them the exact ones."""
-    return minority_neighbours(spark, root)
+    """Near neighbours from the nearest boxes only, at a cost per row that hardly grows with the table."""
+    from txnrisk.operators.sampling import minority_neighbours as nbrs
+
+    return nbrs(_labelled_vectors(spark, root), exact=False)
 
 
 def smote_resample(spark: SparkSession, root: str) -> DataFrame:
