@@ -140,13 +140,23 @@ def scaled_array(pre: Preprocessor) -> F.Column:
 
 
 def onehot_array(pre: Preprocessor) -> F.Column:
-    """1.0 where the normalised value equals the slot's category; null or unseen give zeros."""
-    items = []
+    """1.0 where the normalised value equals the slot's category; null or unseen give zeros.
+
+    A value is looked up in its column's vocabulary once, so the expression stays small however many
+    categories there are.
+    """
+    parts = [F.array().cast("array<double>")]
     for c in pre.categorical:
-        v = norm_text(c)
-        for cat in pre.vocabulary.get(c, []):
-            items.append(F.when(v == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.array(*items) if items else F.array().cast("array<double>")
+        values = pre.vocabulary.get(c, [])
+        if values:
+            place = F.coalesce(F.array_position(F.lit(values), norm_text(c)), F.lit(0)).cast("int")
+            hit = F.concat(_zeros(place - 1), F.array(F.lit(1.0)), _zeros(F.lit(len(values)) - place))
+            parts.append(F.when(place > 0, hit).otherwise(_zeros(F.lit(len(values)))))
+    return F.concat(*parts)
+
+
+def _zeros(count: F.Column) -> F.Column:
+    return F.array_repeat(F.lit(0.0), count)
 
 
 def standard_scale(rows: DataFrame, pre: Preprocessor) -> DataFrame:

@@ -41,7 +41,7 @@ def curve(scored: DataFrame, group: Sequence[str] = GROUP, label="is_fraud", sco
     counts = score_counts(scored, group, label, score)
     cum = descending_totals(counts, list(group), "threshold", ["pos", "neg"])
     totals = counts.groupBy(*group).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    return cum.join(totals, list(group), "left").select(
+    return cum.join(F.broadcast(totals), list(group), "left").select(
         *group,
         "threshold",
         "pos",
@@ -152,7 +152,7 @@ def approx_roc_auc(scored: DataFrame, group=GROUP, bins: int = 100000) -> DataFr
     rng = scored.groupBy(*group).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
     width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
     b = F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1)).cast("double")
-    binned = scored.join(rng, list(group), "left").withColumn("score", b)
+    binned = scored.join(F.broadcast(rng), list(group), "left").withColumn("score", b)
     return roc_auc(binned.drop("_lo", "_hi"), group)
 
 

@@ -3,8 +3,9 @@
 A window partitioned only by a class or a model version puts a large share
 of all rows in one task.  These helpers rank or accumulate in ordered
 buckets instead: each bucket is ordered inside its own partition, and a small
-per-bucket table (bounded by the bucket count, never by the data) supplies
-how many rows, or how much weight, precede the bucket.
+per-bucket table supplies how many rows, or how much weight, precede the bucket.
+There are a few buckets for each shuffle partition, so a bucket stays as small as
+a partition is meant to be.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ def _cols(xs) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+def bucket_levels(df: DataFrame) -> int:
+    """log2 of the number of ordered buckets for rows: at least four for each shuffle partition."""
+    return (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+
+
 def bucketed_rank(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -64,7 +70,7 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     qs: Sequence[float],
-    levels: int = 10,
+    levels: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of `value_col` per group.
@@ -73,13 +79,14 @@ def exact_quantiles(
     values, interpolated between the neighbouring order statistics.  Values
     are first reduced to (value, count) pairs; approximate quantiles of the
     distinct values cut them into 2^levels ordered buckets, each ranked in its
-    own partition.  Output: the group columns, `n` and one column `q<i>` per
+    own partition.  Groups must be few, as columns or model versions are: their
+    cuts are broadcast.  Output: the group columns, `n` and one column `q<i>` per
     requested quantile.
     """
     if not group_cols:
         out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, qs, levels, accuracy)
         return out.drop("_all")
-    group_cols = list(group_cols)
+    group_cols, levels = list(group_cols), levels or bucket_levels(df)
     nb = 1 << levels
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     vals = vals.filter(~F.isnan("_v"))
@@ -87,19 +94,19 @@ def exact_quantiles(
     cuts = [i / nb for i in range(1, nb)]
     stats = distinct.groupBy(*group_cols).agg(
         F.sum("_c").alias("_n"),
-        F.percentile_approx("_v", cuts, accuracy).alias("_cuts"),
+        F.percentile_approx("_v", cuts, max(accuracy, 10 * nb)).alias("_cuts"),
     )
-    with_b = distinct.join(stats.select(*group_cols, "_cuts"), group_cols, "left")
+    with_b = distinct.join(F.broadcast(stats.select(*group_cols, "_cuts")), group_cols, "left")
     with_b = with_ordered_bucket(with_b, "_v", "_cuts", levels, "_qb").drop("_cuts")
     totals = with_b.groupBy(*group_cols, "_qb").agg(F.sum("_c").alias("_bc"))
     w = Window.partitionBy(*group_cols).orderBy("_qb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_boff", F.coalesce(F.sum("_bc").over(w), F.lit(0))).drop("_bc")
     inner = Window.partitionBy(*group_cols, "_qb").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cum = (
-        with_b.join(offsets, [*group_cols, "_qb"], "left")
+        with_b.join(F.broadcast(offsets), [*group_cols, "_qb"], "left")
         .withColumn("_hi", F.col("_boff") + F.sum("_c").over(inner))
         .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .join(stats.select(*group_cols, "_n"), group_cols, "left")
+        .join(F.broadcast(stats.select(*group_cols, "_n")), group_cols, "left")
     )
     aggs = []
     for i, q in enumerate(qs):
@@ -122,20 +129,21 @@ def descending_totals(
     group_cols: Sequence[str],
     score_col: str,
     weight_cols: Sequence[str],
-    levels: int = 10,
+    levels: int | None = None,
 ) -> DataFrame:
     """Running sums of `weight_cols` over scores at or above each score.
 
     `df` holds one row per (group, distinct score) with its weights.  For
     every row the output adds `cum_<w>`, the total weight of all rows of the
     group whose score is >= this row's score.  Scores are cut into ordered
-    buckets by approximate quantiles so no group lands in one task.
+    buckets by approximate quantiles so no group lands in one task.  Groups must
+    be few: their cuts are broadcast.
     """
-    group_cols = list(group_cols)
+    group_cols, levels = list(group_cols), levels or bucket_levels(df)
     nb = 1 << levels
     cuts = [i / nb for i in range(1, nb)]
-    stats = df.groupBy(*group_cols).agg(F.percentile_approx(score_col, cuts, 10000).alias("_cuts"))
-    with_b = with_ordered_bucket(df.join(stats, group_cols, "left"), score_col, "_cuts", levels, "_qb").drop("_cuts")
+    stats = df.groupBy(*group_cols).agg(F.percentile_approx(score_col, cuts, max(10000, 10 * nb)).alias("_cuts"))
+    with_b = with_ordered_bucket(df.join(F.broadcast(stats), group_cols, "left"), score_col, "_cuts", levels, "_qb").drop("_cuts")
     totals = with_b.groupBy(*group_cols, "_qb").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weight_cols])
     w_after = Window.partitionBy(*group_cols).orderBy(F.desc("_qb")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -144,6 +152,6 @@ def descending_totals(
         *[F.coalesce(F.sum(f"_bt_{w}").over(w_after), F.lit(0)).alias(f"_off_{w}") for w in weight_cols],
     )
     inner = Window.partitionBy(*group_cols, "_qb").orderBy(F.desc(score_col)).rowsBetween(Window.unboundedPreceding, 0)
-    out = with_b.join(offsets, [*group_cols, "_qb"], "left")
+    out = with_b.join(F.broadcast(offsets), [*group_cols, "_qb"], "left")
     out = out.withColumns({f"cum_{w}": F.col(f"_off_{w}") + F.sum(w).over(inner) for w in weight_cols})
     return out.drop("_qb", *[f"_off_{w}" for w in weight_cols])

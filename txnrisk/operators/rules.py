@@ -27,7 +27,7 @@ from txnrisk.functions import norm_text, uniform
 from txnrisk.operators.cleaning import distinct_transactions
 from txnrisk.operators.features import merchant_sequences
 from txnrisk.operators.history import DEFAULT_BUCKET_US, gap_seconds, mean_of, sequence_features
-from txnrisk.operators.ranking import bucketed_rank, exact_quantiles
+from txnrisk.operators.ranking import bucket_levels, bucketed_rank, exact_quantiles
 from txnrisk.session import materialize
 
 
@@ -243,7 +243,6 @@ def percentile_labels_exact(
     user_homes: DataFrame,
     fraud_ratio: float = FRAUD_RATIO,
     seed: int = SEED,
-    levels: int = 10,
 ) -> DataFrame:
     """Label exactly ceil(ratio x n) rows: highest score first, then u('exact'), then id.
 
@@ -252,7 +251,7 @@ def percentile_labels_exact(
     """
     g = materialize(gated(scenario_flags(transactions, user_homes), seed).select("transaction_id", "scenario_score"))
     g = g.withColumn("_u", uniform("exact", "transaction_id", seed))
-    g = g.withColumn("_ub", F.floor(F.col("_u") * F.lit(float(1 << levels))).cast("int"))
+    g = g.withColumn("_ub", F.floor(F.col("_u") * F.lit(float(1 << bucket_levels(g)))).cast("int"))
     g = g.withColumn("_grp", F.lit(0))
     ranked = bucketed_rank(
         g,

@@ -447,6 +447,20 @@ def train_fraud_model(spark: SparkSession, root: str) -> DataFrame:
     return training.train_fraud_model(_tx(spark, root), job_folder(spark, "train_fraud_model"))
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    from txnrisk.plans import retraining
+
+    return retraining.walk_forward_backtest(_tx(spark, root))
+
+
+def retrain_and_promote(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the better of the latest stored model and a new one under a fresh job folder."""
+    from txnrisk.plans import retraining
+    from txnrisk.session import job_folder
+
+    return retraining.retrain_and_promote(_tx(spark, root), latest_model(spark, root), job_folder(spark, "promoted"))
+
+
 def save_load_model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Save encoder, model and threshold together, reload them and rescore the test rows.
 
