@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -264,6 +265,22 @@ def test_pages_told_apart_by_their_query_are_judged_apart(spark):
     assert [r.verdict for r in found] == ["block", "allow", "allow", "block", "allow"]
 
 
+@pytest.mark.parametrize("part", ["<link ", "<link rel=canonical ", "<base href= ", "<meta http-equiv=refresh url=", " rel=canonical", " "])
+def test_links_of_pages_with_unclosed_tags_are_found_in_linear_time(spark, part):
+    pages = [("http://a.org/", "<link rel=canonical href=/b><link href=" + part * (1_000_000 // len(part)))]
+    started = time.monotonic()
+    found = url_rules.page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert [r.target for r in found] == ["http://a.org/b"] and time.monotonic() - started < 20
+
+
+def test_names_of_page_columns_do_not_clash(spark):
+    names = ["node", "shared", "component", "rule", "at", "page", "src", "a.b"]
+    pages = spark.createDataFrame([("http://a.org/x", *names)], ["url", *names])
+    links = spark.createDataFrame([("http://a.org/x", "http://b.net/")], "source string, target string")
+    row = url_rules.judge(pages, links).first().asDict()
+    assert row["verdict"] == "block" and row["rule"] is None and all(row[n] == n for n in names if n != "rule")
+
+
 def test_relative_links_start_from_the_page(spark):
     page = "http://a.org/b/c?q=1"
     targets = ["next.html", "../d/./e?x=1&amp;y=http://z.org", "?p=2", "/f/../g/..", "//H.org/i", "../../../k", "#top", "mailto:x", "https://l.org"]
@@ -277,6 +294,19 @@ def test_relative_links_start_from_the_page(spark):
     assert found == {"http://a.org": "http://a.org/m", "http://a.org/n": "http://a.org/o/m"}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body><form><div>Menu</div><article><p>Text</p><form>Sign up</form><p>More</p></article></form>", "Text\n\nMore"),
+        ("<main><p>Text</p><form><article>Reply</article></form></main>", "Text"),
+        ("<nav><form><article>Link</article></form></nav><p>Text</p>", "Text"),
+        ("<form><div class=comments><article>Reply</article></div></form><p>Text</p>", "Text"),
+    ],
+)
+def test_forms_around_articles_are_no_asides(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
     keys = neighbours.hilbert_keys(cells, 3)

@@ -30,9 +30,10 @@ RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
-REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
-BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
+# Tags must end before the next one begins, so that unclosed ones are passed over in one go.
+CANONICAL = r"(?is)<link\b(?=[^<>]*+>)[^<>]*\brel\s*+=\s*+[\"']?canonical\b[^<>]*+>"
+REFRESH = r"(?is)<meta\b(?=[^<>]*+>)[^<>]*\bhttp-equiv\s*+=\s*+[\"']?refresh\b[^<>]*+>"
+BASE = r"(?is)<base\b(?=[^<>]*+>)[^<>]*\bhref\s*+=\s*+[\"']?\s*+([^\"'\s>]+)"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 
 
@@ -83,7 +84,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     linked = pages.where(F.col("url").contains("://") & F.col("html").isNotNull())
     tag = linked.select("url", F.regexp_extract("html", BASE, 1).alias("base"), F.explode(tags).alias("tag")).where("tag != ''")
     plain = lambda c: F.regexp_replace(c, r"(?i)&(amp|#38|#x26);", "&")
-    to = F.regexp_extract("tag", r"(?is)\b(?:href\s*=|url\s*=)\s*[\"']?\s*([^\"'\s>]+)", 1)
+    to = F.regexp_extract("tag", r"(?is)\b(?:href|url)\s*+=\s*+[\"']?\s*+([^\"'\s>]+)", 1)
     links = tag.select("url", resolved(plain("base"), F.col("url")).alias("base"), plain(to).alias("to")).where("to != ''")
     return links.select(F.col("url").alias("source"), resolved(F.col("to"), F.col("base")).alias("target")).where(
         F.col("target").rlike("^[^/?#]+://")
@@ -105,14 +106,14 @@ def judge(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES) -
     judged = groups.select("node", "component", matching_rule(parts[0], F.substring_index(parts[1], "?", 1), rules)["verdict"].alias("by_rule"))
     shared = judged.groupBy("component").agg(F.min("by_rule").alias("shared")).where("shared is not null")
     aliases = judged.join(shared, "component").select("node", "shared")
-    rows = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    # The page's own columns travel in a struct, so that their names can't clash.
+    url, found = F.col("url"), ("host", "path", "rule", "verdict")
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in found]
+    rows = pages.select(F.struct(*kept).alias("page"), host_of(url).alias("host"), path_of(url).alias("path"), node("url").alias("at"))
     own = matching_rule(F.col("host"), F.col("path"), rules)
-    rows = rows.withColumns({"rule": own["rule"], "verdict": own["verdict"]})
-    return (
-        rows.join(aliases, node("url") == F.col("node"), "left")
-        .withColumn("verdict", F.coalesce("verdict", "shared", F.lit("allow")))
-        .drop("node", "shared")
-    )
+    verdict = F.coalesce(own["verdict"], "shared", F.lit("allow")).alias("verdict")
+    judged = rows.join(aliases, F.col("at") == F.col("node"), "left")
+    return judged.select("page.*", "host", "path", own["rule"].alias("rule"), verdict)
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
