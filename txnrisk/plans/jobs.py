@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import cleaning, features, metrics, profile, rules
+from txnrisk.operators import bursts, cleaning, features, metrics, profile, rules
 from txnrisk.operators.trees import TreeModel, load_tree_model
 from txnrisk.plans import landing, monitoring, scoring, synth
 from txnrisk.session import stored
@@ -140,6 +140,10 @@ def rule_merchant_velocity(spark: SparkSession, root: str) -> DataFrame:
     return rules.rule_merchant_velocity(_tx(spark, root))
 
 
+def payment_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.payment_bursts(_tx(spark, root))
+
+
 def scenario_score(spark: SparkSession, root: str) -> DataFrame:
     return rules.scenario_score(_tx(spark, root), _homes(spark, root))
 
