@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import bursts, cleaning, features, metrics, profile, rules
+from txnrisk.operators import bursts, calibration, cleaning, features, metrics, profile, rules
 from txnrisk.operators.trees import TreeModel, load_tree_model
 from txnrisk.plans import landing, monitoring, scoring, synth
 from txnrisk.session import stored
@@ -212,6 +212,10 @@ def evaluate_model_versions(spark: SparkSession, root: str) -> DataFrame:
     return stored(metrics.evaluate_at_thresholds(metrics.usable_scores(_scores(spark, root))), "evaluate_model_versions")
 
 
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.calibrate_scores(metrics.usable_scores(_scores(spark, root)))
+
+
 def fraud_amount_by_threshold(spark: SparkSession, root: str) -> DataFrame:
     return metrics.fraud_amount_by_threshold(metrics.usable_scores(_scores(spark, root)), _tx(spark, root))
 
