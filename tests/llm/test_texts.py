@@ -219,6 +219,41 @@ def test_pages_of_any_depth(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(12)}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_layout_shows_the_story_where_no_name_does(spark, tag):
+    """Made-up pages of hosts of one to three pages; adverts differ and can be longer than a story."""
+    page = "<nav><a>Menu</a></nav><div>{ad}</div><{tag}><h1>Head {i}</h1><p>{story}</p></{tag}><footer>Us</footer>"
+    stories = {i: " ".join(f"story{i}x{j}" for j in range(3 if i == 5 else 60)) for i in range(12)}
+    pages = [(i, f"http://h{i // (1 + i % 3)}.org/{i}", page.format(tag=tag, i=i, story=s, ad=f"Buy {i} " * 6)) for i, s in stories.items()]
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Head {i}\n\n{s}" for i, s in stories.items()}
+
+
+@pytest.mark.parametrize("lead", ['<div id="main"></div>', "<article>Read this next</article>"])
+def test_a_story_outside_slight_articles_stays(lead):
+    story = "A story of many words " * 20
+    assert story.strip() in main_text.main_text(f"<body>{lead}<div><p>{story}</p></div></body>")
+
+
+def test_near_copies_on_a_small_host_keep_their_text(spark):
+    shared = "<div><p>" + "</p><p>".join(f"Paragraph {i} of a copied story" for i in range(8)) + "</p><p>Copy {0}</p></div>"
+    rows = spark.createDataFrame([(i, "http://a.org/", shared.format(i)) for i in range(2)], "page_id long, url string, html string")
+    assert all(len(r.text.split("\n\n")) == 9 for r in main_text.extract(rows).collect())
+
+
+def test_no_pages(spark):
+    assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_wide_pages_are_aligned_in_bounded_time(spark):
+    """Ten thousand blocks of two kinds by turns on each page, with a slogan that all pages share."""
+    page = "<p>Our slogan</p>" + "<section>Part {0}</section><p>Text {0}</p>" * 5000
+    rows = spark.createDataFrame([(i, "http://a.org/", page.format(i)) for i in range(3)], "page_id long, url string, html string")
+    started = time.monotonic()
+    assert all(r.text.count(f"Text {r.page_id}") == 5000 and "slogan" not in r.text for r in main_text.extract(rows).collect())
+    assert time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("broadcast_bytes", [main_text.BROADCAST_BYTES, -1])
 def test_texts_that_a_host_repeats_in_place_are_template(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
