@@ -147,6 +147,50 @@ def test_standard_notices_are_recognised(text, licence):
     assert [name for name, _, _ in found] == ([licence] if licence else [])
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("// SPDX-License-Identifier: MIT", ["MIT"]), ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]), ("MIT License", ["MIT"]), ("License: MIT", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("This tool is licensed under the MIT license, see LICENSE", ["MIT"]), ("The\nApache License,\nVersion 2.0", ["Apache-2.0"]),
+        ("License: see below", []), ("The MIT building", []), ("Licensed under the MIT license or a licence of ours", []),
+    ],
+)
+def test_labels_headings_and_choices_of_licences(text, expected):
+    assert [name for name, _, _ in licences.Rules(licences.SENTENCES, licences.RULES).notices(f"Some text.\n{text}\nMore text.")] == expected
+
+
+def test_licence_sequences_equal_those_of_a_plain_search():
+    """Made-up sentences and rules, in texts that mix them, wrapped at random."""
+    known = {"a": "one two three four", "b": "five six seven", "c": "one two three", "d": "eight nine ten"}
+    rules = (("A", ("a",)), ("AB", ("a", "b")), ("CB", ("c", "b")), ("CBD", ("c", "b", "d")), ("D", ("d",)))
+
+    def spans(lines, at, ids):
+        """Ends of all ways to read the sentences from a line on."""
+        if not ids:
+            return [at]
+        ends = [e for e in range(at + 1, len(lines) + 1) if " ".join(lines[at:e]) == known[ids[0]]]
+        return [last for e in ends for last in spans(lines, e, ids[1:])]
+
+    rng, found = random.Random(3), licences.Rules(known, rules, {})
+    for _ in range(500):
+        words = " ".join(rng.choice([*known.values(), "four", "other words"]) for _ in range(8))
+        text = "".join(w + rng.choice(" \n" if rng.random() < 0.3 else "\n" if w in ("four", "seven", "three", "ten") else " ") for w in words.split())
+        lines, at, expected = [x.strip() for x in text.split("\n") if x.strip()], 0, []
+        while at < len(lines):
+            fits = [(len(ids), end, name) for name, ids in rules for end in spans(lines, at, ids)]
+            if fits:
+                _, end, name = max(fits)
+                expected.append((name, at, end - at))
+            at = end if fits else at + 1
+        assert list(found.notices(text)) == expected
+
+
+def test_no_documents_hold_no_licences(spark):
+    assert licences.find_licences(spark.createDataFrame([], "doc_id long, text string, licence string")).collect() == []
+
+
 def test_chat_windows_hold_each_turn_once_and_learn_each_answer_once(spark):
     rng, rows = random.Random(6), []
     marks = ["</turn>\n", "### user\n", "\\", "\\t", "\n", "plain words", "é👩", "\\\\h### "]

@@ -1,7 +1,8 @@
 """Licence notices in texts, found sentence by sentence.
 
-Each known licence sentence has an identifier, and a licence is found where its rule, an ordered
-list of identifiers, matches. Sentences may be wrapped over lines, also in a source comment.
+Each known licence sentence has an identifier. The sentences of a text are normalised and looked up, and
+a licence is found where its rule, an ordered list of identifiers, matches the sequence found.
+Sentences may be wrapped over lines, also in a source comment.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ LEAD = re.compile(
     r"(?:(?:this|the|these|all|our|it)\s(?:\w+\s){0,5}?(?:is|are)\s)?(?:(?:free|open|source|software|made)\s(?:and\s)?){0,4}"
     r"(?:licensed|licenced|released|distributed|available|published|provided|covered|shared)\sunder\s(?:the\sterms\s(?:and\sconditions\s)?of\s)?(?:(?:the|an?)\s)?"
 )
-TRAIL = r"(?:\sthe\slicense)?(?:\ssee\s(?:\w+\s){1,12}?(?:details|information|text|terms|file))?"
+TRAIL = re.compile(
+    r"(?:\sthe\slicense)?(?:\s(?:and\s)?see\s(?:\w+\s){0,12}?(?:details|information|text|terms|file|licen[sc]e|copying|notice)(?:\s(?:md|txt|rst))?)?\Z"
+)
+# Words before the name of a licence in file headers and package data.
+LABEL = re.compile(r"(?:spdx\slicense\sidentifier|(?:the\s)?licen[sc]e(?:\s(?:is|type|name|identifier))?)\s")
 
 
 def _names() -> dict[str, tuple[str, ...]]:
@@ -103,12 +108,10 @@ RULES = (
     ("LGPL-3.0", ("lgpl3-title",)),
     ("AGPL-3.0", ("agpl3-title",)),
 )
-for _licence, _forms in _names().items():
-    for _form in _forms:
-        SENTENCES[_form] = f"licensed under the {_form}"
-        RULES += ((_licence, (_form,)),)
-        if _licence == "Apache-2.0":
-            RULES += ((_licence, (_form, "apache-comply")),)
+# What short notices, labels and headings call a licence.
+NAMES = {form: licence for licence, forms in _names().items() for form in forms}
+# The identifier of a sentence that only names a licence is that licence.
+RULES += tuple((licence, (licence,)) for licence in _names()) + (("Apache-2.0", ("Apache-2.0", "apache-comply")),)
 for _kind, _name, _versions in (("", "GPL", "2 3"), ("lesser ", "LGPL", "2.1 3"), ("library ", "LGPL", "2"), ("affero ", "AGPL", "3")):
     for _v in _versions.split():
         _terms, _number = f"you can redistribute it and or modify it under the terms of the gnu {_kind}general public license", _v.replace(".", " ")
@@ -121,6 +124,7 @@ for _kind, _name, _versions in (("", "GPL", "2 3"), ("lesser ", "LGPL", "2.1 3")
             RULES += ((f"{_name}-{_v if '.' in _v else _v + '.0'}", (f"{_kind}{_v}-header-{_i}",)),)
 END = re.compile(r"(?<=[.!?:;])\s+|\n+")
 WORD = re.compile(r"[^\W_]+")
+ITEM = re.compile(r"\d\d?|[a-z]")
 
 
 def normalised(sentence: str) -> str:
@@ -128,46 +132,89 @@ def normalised(sentence: str) -> str:
 
 
 class Rules:
-    """Rules as patterns over normalised sentences and lines, one to a line, by their first word."""
-
-    def __init__(self, sentences: dict[str, str], rules: tuple) -> None:
-        self.whole, self.short = {}, {}
-        for name, ids in rules:
-            texts = [" ".join("*" if w == "*" else normalised(w) for w in sentences[i].split()) for i in ids]
-            lead = LEAD.match(texts[0])
-            texts[0] = texts[0][lead.end() :] if lead else texts[0]
-            parts = [r"\s".join(r"\w+(?:\s\w+){0,11}?" if w == "*" else w for w in " ".join(t.split()).split(" ")) for t in texts]
-            parts[0] += TRAIL if lead else ""
-            # Items of a list may be numbered.
-            pattern = r"\n(?:(?:\d\d?|[a-z])\n)?".join(parts) + r"(?=\n|\Z)"
-            (self.short if lead else self.whole).setdefault(texts[0].split()[0], []).append((len(ids), name, pattern))
-        for group in (self.whole, self.short):
-            for found in group.values():
-                found[:] = [(n, name, re.compile(pattern)) for n, name, pattern in found]
-        starts = "|".join([*self.whole, LEAD.pattern])
-        self.start = re.compile(rf"^(?:{starts})", re.M)
+    """Known sentences by their text, and rules as a tree of sentence identifiers."""
+
+    def __init__(self, sentences: dict[str, str], rules: tuple, names: dict[str, str] = NAMES) -> None:
+        known = {i: " ".join("*" if w == "*" else normalised(w) for w in text.split()) for i, text in sentences.items()}
+        self.known = {" ".join(text.split()): i for i, text in known.items()}
+        self.names, self.tree = names, {}
+        for licence, ids in rules:
+            at = self.tree
+            for i in ids:
+                at = at.setdefault(i, {})
+            at[None] = licence
+        # Sentences with a part that differs from text to text, such as the name of a company.
+        gaps = (text.split(" * ") for text in self.known if " * " in text)
+        self.gaps = [re.compile(rf"({a}\s)\w+(?:\s\w+){{0,11}}(\s{b})\Z") for a, b in gaps]
+        self.longest = max((len(text.split()) for text in self.known), default=0) + 12
+        # How sentences and headings begin, wherever they are wrapped.
+        whole = "|".join(sorted({r"\s".join(text.split()[:3]) for text in self.known}))
+        headings = "|".join(sorted({r"\s".join(name.split()[:2]) for name in names if "license" in name}))
+        self.start = re.compile(rf"^(?:(?:{whole})\b|(?:the\s)?(?:{headings})\b|{LABEL.pattern}|{LEAD.pattern})", re.M)
+
+    def identifiers(self, sentence: str) -> list[str]:
+        """Identifiers of a normalised sentence: one if it is known, and one for each licence that it names."""
+        for gap in self.gaps:
+            sentence = gap.sub(r"\1*\2", sentence)
+        if sentence in self.known:
+            return [self.known[sentence]]
+        if lead := LEAD.match(sentence) or LABEL.match(sentence):
+            rest = sentence[lead.end() :]
+            return self.named(rest) or self.named(rest[: TRAIL.search(rest).start()])
+        heading = sentence.removeprefix("the ")
+        return [self.names[heading]] if "license" in heading and heading in self.names else []
+
+    def named(self, names: str) -> list[str]:
+        """The licences in a list such as "either of a or b"; none if any part is unknown."""
+        names = re.sub(r"\A(?:either|both|any)\s(?:of\s)?", "", names).removeprefix("the ").removesuffix(" at your option")
+        for whole in (names, f"{names} license"):
+            if whole in self.names:
+                return [self.names[whole]]
+        for joint in re.finditer(r"\s(?:or|and)\s", names):
+            one = names[: joint.start()]
+            if (first := self.names.get(one) or self.names.get(f"{one} license")) and (rest := self.named(names[joint.end() :])):
+                return [first, *rest]
+        return []
+
+    def sentences(self, lines: list[str], at: int) -> Iterator[tuple[int, list[str]]]:
+        """Ends and identifiers of the known sentences that begin with a line and may go on over more."""
+        words: list[str] = []
+        for end in range(at, len(lines)):
+            words += lines[end].split()
+            if len(words) > self.longest:
+                break
+            if found := self.identifiers(" ".join(words)):
+                yield end + 1, found
 
     def notices(self, text: str | None) -> Iterator[tuple[str, int, int]]:
         """Licence, place of its first sentence and number of sentences, for each notice in a text.
 
-        A line of a wrapped sentence counts as a sentence. Those of a notice must follow one
-        another, and only empty ones may stand between them. Notices do not overlap.
+        A line of a wrapped sentence counts as a sentence. Those of a notice must follow one another; only
+        empty ones, and numbers of list items, may stand between them. Where several rules match,
+        the one with most sentences wins, then the longest. Notices do not overlap, but a
+        sentence that names several licences is a notice of each.
         """
-        lines = "\n".join(s for s in map(normalised, END.split(text or "")) if s)
-        at = counted = line = 0
-        while start := self.start.search(lines, at):
-            begin, fits = start.start(), []
-            lead = LEAD.match(lines, begin)
-            for where, group in ((begin, self.whole), (lead.end() if lead else -1, self.short)):
-                word = WORD.match(lines, where) if where >= 0 else None
-                for n, name, pattern in group.get(word[0], ()) if word else ():
-                    if found := pattern.match(lines, where):
-                        fits.append((n, found.end(), name))
-            line, counted = line + lines.count("\n", counted, begin), begin
-            at = begin + 1
+        lines = [s for s in map(normalised, END.split(text or "")) if s]
+        whole, done, line, counted = "\n".join(lines), 0, 0, 0
+        for start in self.start.finditer(whole):
+            line, counted = line + whole.count("\n", counted, start.start()), start.start()
+            if line < done:
+                continue
+            fits, waiting = [], [(line, 0, self.tree)]
+            while waiting:
+                at, n, rules = waiting.pop()
+                if n and at < len(lines) and ITEM.fullmatch(lines[at]):
+                    at += 1
+                for end, ids in self.sentences(lines, at):
+                    if len(ids) > 1 and not n:
+                        fits.append((1, end, ids))
+                    elif below := rules.get(ids[0]) if len(ids) == 1 else None:
+                        waiting.append((end, n + 1, below))
+                        if None in below:
+                            fits.append((n + 1, end, [below[None]]))
             if fits:
-                _, at, name = max(fits)
-                yield name, line, lines.count("\n", begin, at) + 1
+                _, done, found = max(fits)
+                yield from ((licence, line, done - line) for licence in dict.fromkeys(found))
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
@@ -175,7 +222,7 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     Case, marks, line breaks and white space do not matter. Null and empty texts have no notices;
     rows that repeat a doc_id are reported for each row. A notice must begin and end with a sentence
-    or line. GPL versions are told apart, but not whether later versions are allowed.
+    or line; a line that only names a licence, as a heading does, is a notice too. GPL versions are told apart, but not whether later versions are allowed.
     """
     known = Rules(sentences, rules)
 
