@@ -15,7 +15,7 @@ from txnrisk.session import CHECKPOINT_KEY, checkpoint_root
 from txnrisk.sources.csv_files import ingest_transaction_csv
 from txnrisk.sources.requests import parse_scoring_requests
 from txnrisk.sources.tables import SCORING_REQUESTS, TRANSACTIONS, read_table
-from txnrisk.streaming.scoring import run_scoring_stream
+from txnrisk.streaming.scoring import first_deliveries, request_stream, run_scoring_stream
 from txnrisk.streaming.user_features import run_user_feature_stream
 
 NOON = dt.datetime(2026, 11, 29, 12)
@@ -55,6 +55,23 @@ def test_stream_scores_the_delivery_received_first(spark, sf0001, scratch):
     assert found == pytest.approx({r.transaction_id: r.fraud_probability for r in expected.collect()})
 
 
+def test_first_deliveries_of_a_much_repeated_transaction(spark, scratch):
+    """Made-up requests: one transaction delivered 30,000 times, ids beyond 2^53 and no id at all."""
+    landing, sink = os.path.join(scratch, "landing-hot"), os.path.join(scratch, "hot")
+    big = 2**60 + 1
+    once = spark.createDataFrame([request(big, 5), request(big, 3), request(big + 1, 4), request(None, 2), request(None, 1)], SCORING_REQUESTS)
+    hot = spark.createDataFrame([request(1, 9)], SCORING_REQUESTS).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(29_999))))
+    hot = hot.withColumn("received_at", F.col("received_at") + F.make_dt_interval(secs=F.abs(F.col("copy") - 20_000))).drop("copy")
+    for part in (once.unionByName(hot), once):
+        part.repartition(3).write.mode("append").parquet(landing)
+        stream = first_deliveries(request_stream(spark, landing))
+        writer = stream.writeStream.option("checkpointLocation", f"{sink}-checkpoint").trigger(availableNow=True)
+        writer.format("parquet").start(sink).awaitTermination()
+    found = [(r.transaction_id, r.received_at) for r in spark.read.parquet(sink).collect()]
+    received = {r[0]: r[-1] for r in (request(1, 9), request(big, 3), request(big + 1, 4), request(None, 1))}
+    assert len(found) == 4 and dict(found) == received
+
+
 def test_stream_features_count_each_transaction_once(spark, scratch):
     landing = os.path.join(scratch, "landing-features-retries")
     batches = [

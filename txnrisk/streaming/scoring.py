@@ -1,8 +1,8 @@
 """Continuous scoring of gateway requests with Structured Streaming.
 
-Requests arrive as Parquet files in a landing folder.  State per transaction
-id keeps the first-received delivery of each transaction: the earliest of the
-micro-batch in which it first arrives.  The batch scoring expressions and SHAP
+Requests arrive as Parquet files in a landing folder.  Of each transaction the
+first-received delivery counts: the earliest of the micro-batch in which it
+first arrives.  The batch scoring expressions and SHAP
 reasons run unchanged on each micro-batch, and a file sink with a checkpoint
 gives exactly-once output: a restarted query resumes from its last committed
 batch without losing or repeating rows.
@@ -11,13 +11,13 @@ batch without losing or repeating rows.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnrisk.functions import norm_text, parse_event_time
 from txnrisk.operators.trees import TreeModel
@@ -28,11 +28,27 @@ from txnrisk.sources.tables import SCORING_REQUESTS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _first_delivery(key, batches, state):
-    if state.exists:
-        return
-    state.update((True,))
-    yield pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="mergesort").head(1)
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The delivery received first of each transaction in a partition of a micro-batch.
+
+    Rows are thinned out whenever they have doubled, so repeated deliveries take no memory.
+    """
+
+    def thinned(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        keys = rows.select(["transaction_id", "received_at"]).to_pandas(integer_object_nulls=True)
+        first = keys.sort_values("received_at", kind="mergesort").drop_duplicates("transaction_id").index
+        return rows.take(pa.array(first)).to_batches()
+
+    held, new, kept = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        new += len(batch)
+        if new > kept:
+            held = thinned(held)
+            new, kept = 0, sum(map(len, held))
+    if held:
+        yield from thinned(held)
 
 
 def normalise_requests(raw: DataFrame) -> DataFrame:
@@ -59,10 +75,14 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """The delivery of each transaction that was received first."""
-    return requests.groupBy("transaction_id").applyInPandasWithState(
-        _first_delivery, SCORING_REQUESTS, "taken boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    """The delivery of each transaction that was received first.
+
+    Deliveries of one micro-batch are thinned out before and after they meet by transaction id, so
+    a much repeated transaction is one row per partition by then. Spark's own state of
+    known ids drops what comes in later micro-batches.
+    """
+    thinned = requests.mapInArrow(_earliest, SCORING_REQUESTS)
+    return thinned.repartition("transaction_id").mapInArrow(_earliest, SCORING_REQUESTS).dropDuplicates(["transaction_id"])
 
 
 def scored_stream(requests: DataFrame, model: TreeModel) -> DataFrame:
