@@ -116,7 +116,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> D
 
     With `offsets`, column `ends` gives for each token how many characters have begun by its last
     byte, so tokens that share a character have the same end. A null
-    text counts as empty and has no tokens. All other columns stay as they are.
+    text counts as empty and has no tokens. All other columns stay as they are. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model_definition(ranks))
     others = [f"`{c}`" for c in docs.columns if c not in ("text", "ids", *["ends"] * offsets)]
@@ -146,7 +146,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """`docs` (ids, ...) with a column `decoded`, the bytes that the ids stand for.
 
     Bytes are joined before they are read as characters, so those split over tokens come back
-    whole. Null ids give null.
+    whole. Null ids give null, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model_definition(ranks))
 

@@ -67,7 +67,7 @@ def format_windows(turns: DataFrame, new_tokens: int = NEW_TOKENS, history_token
 
     Null roles and texts are empty and a null turn counts as turn -1. Turns with equal numbers are
     put in the order of role and text, and repeated rows stay. Rows with a null conv_id form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored. An empty table gives an empty result.
     """
     if not 0 <= history_tokens <= new_tokens:
         raise ValueError("history_tokens must lie between 0 and new_tokens")

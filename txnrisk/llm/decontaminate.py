@@ -110,7 +110,7 @@ def benchmark_overlaps(
     An item counts if at least `min_share` of its words stand in the document in their places. Of
     several places the one with most words in common is given. Items shorter than every mask must
     stand there word for word. Items and texts that are null or have no words match nothing. Rows
-    that repeat an id are reported for each row.
+    that repeat an id are reported for each row. If either table is empty, so is the result.
 
     The benchmark goes to the executors in blocks of at most BLOCK_ITEMS items and BLOCK_BYTES
     bytes (or one item), and the documents are read once per block; no document is shuffled.
@@ -149,7 +149,7 @@ def _clean(shared: Broadcast) -> Callable:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` whose text contains no benchmark item, with all their columns."""
+    """The rows of `docs` whose text contains no benchmark item, with all their columns; all rows if there are no items."""
     for block in _blocks(benchmark):
         docs = docs.where(_clean(docs.sparkSession.sparkContext.broadcast(block))("text"))
     return docs

@@ -125,7 +125,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """`docs` (text, ...) with a column `languages`: array of (lang, share), the largest share first.
 
     It is empty for null texts and texts without letters. Nothing but the text is looked at. A
-    column of that name in `docs` is replaced.
+    column of that name in `docs` is replaced. An empty table gives an empty result.
     """
     names = list(model)
     shared = docs.sparkSession.sparkContext.broadcast(np.array([model[n] for n in names]).reshape(len(names), SLOTS))
@@ -146,7 +146,8 @@ def with_language(docs: DataFrame) -> DataFrame:
     """The rows of `docs` (doc_id, text, lang, ...) that have a language, with all their columns.
 
     Models are learned from the labelled rows that are not held out. Texts that are null or have
-    no letter are rejected; if no row has a label, all texts with letters stay.
+    no letter are rejected; if no row has a label, all texts with letters stay. An empty table gives an
+    empty result.
     """
     model = fit(docs.where(~held_out())) or {UNKNOWN: np.zeros(SLOTS)}
     return identify(docs, model).where(F.size("languages") > 0).select(*(f"`{c}`" for c in docs.columns))

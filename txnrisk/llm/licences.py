@@ -222,7 +222,8 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     Case, marks, line breaks and white space do not matter. Null and empty texts have no notices;
     rows that repeat a doc_id are reported for each row. A notice must begin and end with a sentence
-    or line; a line that only names a licence, as a heading does, is a notice too. GPL versions are told apart, but not whether later versions are allowed.
+    or line; a line that only names a licence, as a heading does, is a notice too. GPL versions are told
+    apart, but not whether later versions are allowed. An empty table gives an empty result.
     """
     known = Rules(sentences, rules)
 

@@ -143,7 +143,7 @@ def nearest(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
     `vectors` has vec_id and embedding; other columns are ignored. Ties go to the smaller vec_id,
     and a query is not its own neighbour. Rows with a null vec_id, and vectors that are null, zero,
     of another length than most, or hold null or non-finite numbers, take no part. Rows that are
-    equal count once.
+    equal count once. An empty table gives an empty result.
 
     Of equal vectors only the k + 1 smallest ids can be among the nearest, so only those are
     searched, however many there are. Queries always take part.

@@ -248,7 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, q: int = Q, whole_char
     Null texts are empty. Rows without a doc_id lose only what they repeat themselves and take
     nothing from others; rows with the same doc_id take nothing from each other. The packed texts
     are dealt out by doc_id once and cached, as each level reads them; so are the keys of a level,
-    which are counted and then joined with their counts. Keys have 64 bits.
+    which are counted and then joined with their counts. Keys have 64 bits. An empty table gives an empty result.
     """
     if not 0 < q < length <= 4096:
         raise ValueError("q must be below length, and length at most 4096")

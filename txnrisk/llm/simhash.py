@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     component_id is the smallest doc_id reachable over fingerprints at most `max_distance` bits
     apart. Null and empty texts share fingerprint 0. A null doc_id keeps its row and takes the
     component of its fingerprint, or null if no row with an id has that fingerprint; rows that
-    repeat a doc_id count as one document. Other columns are ignored.
+    repeat a doc_id count as one document. Other columns are ignored. An empty table gives an empty result.
     """
     rows = materialize(fingerprints(docs, shingle_words))
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
