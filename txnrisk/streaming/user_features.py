@@ -4,8 +4,8 @@ Of each transaction only the delivery received first counts, whatever account a
 retry names; if its time cannot be read, the transaction is left out.
 Each account's state holds its latest known time, the count and sum of its
 known amounts and the times of the last 24 hours.  State starts from the stored
-history (a per-account summary joined to the stream as a static table) and is
-updated by every request in arrival order, (received_at, transaction_id).  A request timed before the account's
+history: one summary row per account, which the first micro-batch takes in
+before its requests, so later ones never read the history again.  It is updated by every request in arrival order, (received_at, transaction_id).  A request timed before the account's
 latest known time is flagged late and gets cold-start features, yet still
 joins the history.  `applyInPandasWithState` keeps the state in the
 checkpointed state store, so micro-batch boundaries and restarts never change
@@ -19,6 +19,7 @@ from bisect import bisect_right, insort
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from txnrisk.config import MICROS_PER_DAY, RATIO_EPSILON
 from txnrisk.functions import epoch_micros
 from txnrisk.operators.cleaning import distinct_transactions
-from txnrisk.session import stored
+from txnrisk.session import job_folder
 from txnrisk.streaming.scoring import first_deliveries, normalise_requests, request_stream
 
 # Python workers receive this module's code with each task.
@@ -67,25 +68,17 @@ def history_summary(transactions: DataFrame, history_end: str | None = None, win
 
 def _advance(fill_mean: float, window_us: int):
     def update(key, batches, state):
-        if state.exists:
-            last_us, n_amt, sum_amt, times = state.get
-            times = list(times or [])
-            started = True
-        else:
-            last_us, n_amt, sum_amt, times = None, 0, 0.0, []
-            started = False
+        last_us, n_amt, sum_amt, times = state.get if state.exists else (None, 0, 0.0, [])
+        times = list(times or [])
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values(["received_at", "transaction_id"], kind="mergesort")
-        if not started:
-            h = pdf.iloc[0]
-            if pd.notna(h["h_last_us"]):
-                last_us = int(h["h_last_us"])
-                n_amt = int(h["h_n_amt"])
-                sum_amt = float(h["h_sum_amt"]) if pd.notna(h["h_sum_amt"]) else 0.0
-                ht = h["h_times"]
-                times = sorted(int(x) for x in ht) if ht is not None else []
+        for h in pdf[pdf["is_history"]].itertuples(index=False):
+            last_us, n_amt = int(h.h_last_us), int(h.h_n_amt)
+            sum_amt = 0.0 if pd.isna(h.h_sum_amt) else float(h.h_sum_amt)
+            times = sorted(int(x) for x in h.h_times)
+        pdf = pdf[~pdf["is_history"]]
         out = []
         for r in pdf.itertuples(index=False):
             t = int(r.event_us)
@@ -129,12 +122,17 @@ def user_feature_stream(requests: DataFrame, summary: DataFrame, fill_mean: floa
                         window_us: int = MICROS_PER_DAY) -> DataFrame:
     """Streaming request features with late flags, per account in arrival order.
 
-    `requests` holds one delivery of each transaction.
+    `requests` holds one delivery of each transaction. `summary` is a stream of `history_summary` rows
+    that all arrive with the first requests or before them.
     """
     parsed = normalise_requests(requests).filter(F.col("event_time").isNotNull())
     parsed = parsed.withColumn("event_us", epoch_micros("event_time"))
-    with_hist = parsed.join(summary, "user_id", "left")
-    return with_hist.groupBy("user_id").applyInPandasWithState(
+    # Whole numbers are never null, as pandas would turn them into floats.
+    known = summary.where("user_id is not null").withColumns(
+        {"is_history": F.lit(True), "transaction_id": F.lit(0).cast("long"), "event_us": F.lit(0).cast("long")}
+    )
+    fresh = parsed.withColumns({"is_history": F.lit(False), "h_last_us": F.lit(0).cast("long"), "h_n_amt": F.lit(0).cast("long")})
+    return fresh.unionByName(known, allowMissingColumns=True).groupBy("user_id").applyInPandasWithState(
         _advance(float(fill_mean), window_us),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
@@ -143,6 +141,21 @@ def user_feature_stream(requests: DataFrame, summary: DataFrame, fill_mean: floa
     )
 
 
+def _history_folder(transactions: DataFrame, history_end: str | None, folder: str) -> str:
+    """Where the summary of the history lies; it is written once for all runs of a stream.
+
+    A table of one row, written last, names the folder, so a run that broke off leaves no half of a summary.
+    """
+    spark = transactions.sparkSession
+    try:
+        return spark.read.parquet(f"{folder}/history").agg(F.min("path")).first()[0]
+    except AnalysisException:
+        path = job_folder(spark, "account_history")
+        history_summary(transactions, history_end).write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{folder}/history")
+        return path
+
+
 def _run(rows: DataFrame, sink: str, checkpoint: str) -> None:
     """Append all rows available now to Parquet files in `sink`."""
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -164,9 +177,10 @@ def run_user_feature_stream(
     One query keeps first deliveries and a second one their accounts' state, each with its own
     checkpoint below `folder`; a later call with the same folder goes on from there. The second
     reads without a limit of files, so it takes whole micro-batches of the first and keeps the
-    order of arrival. The history is summarised once and written, not once per micro-batch.
+    order of arrival. The history is summarised on the first call alone.
     """
-    summary = stored(history_summary(transactions, history_end), "account_history")
+    history = _history_folder(transactions, history_end, folder)
+    summary = spark.readStream.schema(spark.read.parquet(history).schema).parquet(history)
     arrived = request_stream(spark, landing, files_per_batch)
     _run(first_deliveries(arrived), f"{folder}/first", f"{folder}/first_checkpoint")
     features = user_feature_stream(request_stream(spark, f"{folder}/first"), summary, fill_mean)
