@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import features, metrics, sampling
+from txnrisk.operators import features, history, metrics, sampling
 from txnrisk.operators.encoding import assemble_features, fit_preprocessor, one_hot_encode, scaler_statistics
 from txnrisk.operators.history import MICROS_PER_DAY, MICROS_PER_HOUR
 from txnrisk.operators.trees import Node, Slot, Tree, TreeModel, shap_frame, shap_values
@@ -46,6 +46,30 @@ WINDOW_EXPECTED = {
 }
 
 
+def test_partitions_grow_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
+    tx = _tx(spark, [(i, i % 50, T(2024, 1, 1, i % 24), i) for i in range(300)])
+    assert features.user_timeline(tx).rdd.getNumPartitions() == 30
+
+
+@pytest.mark.parametrize("bucket_us", [MICROS_PER_HOUR, MICROS_PER_DAY])
+def test_busy_accounts_have_the_same_history(spark, bucket_us):
+    # Repeated rows, equal times, missing amounts, and accounts on both sides of the limit.
+    rows = [(i, i * i % 7 % 5, T(2024, 1, 1) + dt.timedelta(minutes=i * i % 997 * 15), None if i % 9 == 0 else i % 13)
+            for i in range(400)]
+    tx = _tx(spark, rows + rows[::3])
+    ranges = (history.FREQUENCY_24H, history.TRAILING_7D)
+
+    def found(busy_rows):
+        seq = history.sequence_features(tx, ranges=ranges, bucket_us=bucket_us, busy_rows=busy_rows)
+        return seq.select(*sorted(seq.columns)).orderBy("transaction_id").collect()
+
+    whole = found(10_000)
+    assert len(whole) == 400
+    assert found(0) == whole
+    assert found(100) == whole
+
+
 @pytest.mark.parametrize("bucket_us", [MICROS_PER_HOUR, 6 * MICROS_PER_HOUR, MICROS_PER_DAY, 3_600_000])
 def test_window_edge_cases(spark, bucket_us):
     tx = _tx(spark, WINDOW_ROWS)
