@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import features, history, metrics, sampling
+from txnrisk.operators import features, history, metrics, sampling, trees
 from txnrisk.operators.encoding import assemble_features, fit_preprocessor, one_hot_encode, scaler_statistics
 from txnrisk.operators.history import MICROS_PER_DAY, MICROS_PER_HOUR
 from txnrisk.operators.trees import Node, Slot, Tree, TreeModel, shap_frame, shap_values
@@ -316,3 +316,15 @@ def test_head_sample_with_a_heavily_repeated_first_id(spark):
     got = head_sample(df).orderBy("rank").collect()
     assert [r["transaction_id"] for r in got] == [1, 2, 3, 4, 5]
     assert [r["rank"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_explaining_more_rows_takes_no_more_games(spark, monkeypatch):
+    nodes = {0: Node(0, 1, 2, 0, 0.5, None, 4.0), 1: Node(1, -1, -1, None, None, 1.0, 1.0), 2: Node(2, -1, -1, None, None, 2.0, 3.0)}
+    model = TreeModel("m", 0.5, 0.0, [Slot(0, "x", "x", None, 0.0, 1.0)], [Tree(1.0, nodes)])
+    paths, solved = trees._leaf_paths(model), []
+    solve = trees._path_values
+    monkeypatch.setattr(trees, "_path_values", lambda path: solved.append(path) or solve(path))
+    for rows in (1, 1000):
+        solved.clear()
+        phi, base = shap_values(np.linspace(0, 1, rows)[:, None], model, paths)
+        assert len(solved) == 2 and phi[0, 0] == pytest.approx(1 - base)
