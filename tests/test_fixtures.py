@@ -328,3 +328,9 @@ def test_explaining_more_rows_takes_no_more_games(spark, monkeypatch):
         solved.clear()
         phi, base = shap_values(np.linspace(0, 1, rows)[:, None], model, paths)
         assert len(solved) == 2 and phi[0, 0] == pytest.approx(1 - base)
+
+
+def test_slot_totals(spark):
+    explained = spark.createDataFrame([([1.0, -3.0, 0.0],), ([-2.0, 2.0, 1.0],)], "shap array<double>").coalesce(1)
+    got = sorted(map(tuple, trees.slot_totals(explained, 1).collect()))
+    assert got == [(0, 3.0, 1, 2), (1, 5.0, 1, 2), (2, 1.0, 0, 2)]
