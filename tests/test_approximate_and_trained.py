@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import encoding
-from txnrisk.plans import jobs
+from txnrisk.functions import uniform
+from txnrisk.operators import encoding, rules
+from txnrisk.plans import jobs, synth
 
 
 def test_approximate_quartiles_are_near_the_exact_ones(spark, sf0001):
@@ -32,6 +33,27 @@ def test_generated_transactions_look_like_their_model(spark, sf0001):
     assert set(found.columns) >= {"user_id", "timestamp", "location_country", "is_fraud"}
 
 
+def test_generated_labels_need_no_further_shuffle(spark, sf0001):
+    found = jobs.generate_labelled_transactions(spark, sf0001)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_generated_frauds_are_the_rows_of_highest_score(spark):
+    hours = ["01:10", "12:00", "02:30", "13:00", "03:45", "14:00", "01:20", "15:00"]
+    rows = spark.createDataFrame(
+        [(i, i, 10.0, "PURCHASE", "RETAIL", "WEB", "us", f"2026-01-02 {h}:00") for i, h in enumerate(hours * 5)],
+        "transaction_id long, user_id long, transaction_amount double, transaction_type string, merchant_category string, "
+        "device_used string, location_country string, timestamp string",
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+    homes = spark.createDataFrame([(i, "US") for i in range(40)], "user_id long, home_country string")
+    scores = rules.gated(rules.scenario_flags(rows, homes)).withColumn("draw", uniform("exact", "transaction_id"))
+    ranked = [r.transaction_id for r in scores.orderBy(F.desc("scenario_score"), "draw", "transaction_id").collect()]
+    for share, frauds in ((0.03, 2), (0.1, 4), (0.5, 20), (1, 40), (0, 0)):
+        found = synth.label_generated(rows, homes, share, noise=0.0).collect()
+        assert {r.transaction_id for r in found if r.is_fraud} == set(ranked[:frauds])
+        assert len(found) == 40 and {r.location_country for r in found} == {"us"}
+
+
 def test_saved_bundle_scores_as_before(spark, sf0001):
     rows = jobs.save_load_model_bundle(spark, sf0001).toPandas()
     assert len(rows) > 500 and not rows.transaction_id.duplicated().any()

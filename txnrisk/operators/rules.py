@@ -47,10 +47,14 @@ def unusual_hour(ts_col: str = "timestamp") -> F.Column:
     return F.coalesce(F.hour(ts_col).between(lo, hi), F.lit(False))
 
 
+FLAGGED_COLUMNS = ("transaction_id", "user_id", "transaction_amount", "timestamp", "location_country")
+
+
 def scenario_flags(
     transactions: DataFrame,
     user_homes: DataFrame,
     bucket_us: int = DEFAULT_BUCKET_US,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Ungated scenario flags for every deduplicated transaction with a time.
 
@@ -58,7 +62,8 @@ def scenario_flags(
     location: normalised country differs from the home country, true when
     either is missing.  hour: hour 1 to 4.  rapid: under 300 s since the
     previous row and amount under half the mean of this and up to two
-    previous rows; false on a first row or a missing value.
+    previous rows; false on a first row or a missing value.  Other columns named
+    in `keep` stay beside them.
     """
     seq = sequence_features(transactions, ("user_id",), bucket_us=bucket_us)
     amt = F.col("transaction_amount")
@@ -74,6 +79,7 @@ def scenario_flags(
         user_mean.alias("user_mean_amount"),
         gap.alias("gap_seconds"),
         mean3.alias("mean_last_3"),
+        *[c for c in keep if c not in FLAGGED_COLUMNS],
     )
     flagged = with_home_country(flagged, user_homes)
     return flagged.withColumns(
