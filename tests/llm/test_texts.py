@@ -289,6 +289,14 @@ def test_no_pages(spark):
     assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+@pytest.mark.parametrize("width", [20, 400])
+def test_lists_of_siblings_are_aligned_by_most_shared_nodes_at_any_width(width):
+    """Both shapes are made up; the second lacks the first two of the first one's varied siblings."""
+    blocks = [["ph"[i % 2], [2 * i + 1], [["abcdefg"[i * i % 7], [2 * i + 2], []]]] for i in range(width)]
+    found = dict(main_text.match(["div", [0], blocks], ["div", [0], blocks[2:]]))
+    assert found == {0: 0} | {n: n for n in range(5, 2 * width + 1)}
+
+
 def test_wide_pages_are_aligned_in_bounded_time(spark):
     """Ten thousand blocks of two kinds by turns on each page, with a slogan that all pages share."""
     page = "<p>Our slogan</p>" + "<section>Part {0}</section><p>Text {0}</p>" * 5000

@@ -12,11 +12,14 @@ from __future__ import annotations
 import hashlib
 import html
 import json
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice, product
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +32,6 @@ CONSTANT_SHARE = 0.9
 REGION_SHARE = 0.8
 # Less than this part of the text of a page tells nothing about where its main text is.
 SLIGHT_SHARE = 0.25
-# Longest lists of siblings, as a product of two, that are aligned by the most nodes they share.
-MATCHED_PAIRS = 10_000
 BROADCAST_BYTES = 16 << 20
 SALTS = 64
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+[^>]*)(?:>|\Z)", re.S)
@@ -222,52 +223,84 @@ def match(a: list, b: list) -> list[tuple[int, int]]:
     """Simple tree matching: the pairs of the most nodes that two shapes share in order."""
     if a[0] != b[0]:
         return []
-    # Parts can only be paired below a pair, so each comes up once, after the pair above it.
-    pairs, sizes = [(a, b)], {}
+    kind, kinds = _kinds(a, b)
+    nodes: list[int] = []
+    for _, *below in kinds:
+        nodes.append(1 + sum(nodes[c] for c in below))
+    # Parts can only be paired below a pair, and pairs of the same two kinds share as many nodes.
+    pairs = [(kind[id(a)], kind[id(b)])]
+    sizes = dict.fromkeys(pairs, 0)
     for x, y in pairs:
-        pairs += _wide(x, y) if len(x[2]) * len(y[2]) > MATCHED_PAIRS else ((c, d) for c in x[2] for d in y[2] if c[0] == d[0])
-    for x, y in reversed(pairs):
-        sizes[id(x), id(y)] = _table(x, y, sizes)[-1][-1] + 1
+        alike = _alike(kinds[x], kinds[y])
+        below = product(set(kinds[x][alike:]), set(kinds[y][alike:]))
+        new = [(c, d) for c, d in below if kinds[c][0] == kinds[d][0] and (c, d) not in sizes]
+        sizes |= dict.fromkeys(new, 0)
+        pairs += new
+    for x, y in sorted(pairs):
+        alike, row = _alike(kinds[x], kinds[y]), [0]
+        for row in _rows(kinds[x][alike:], kinds[y][alike:], sizes):
+            pass
+        sizes[x, y] = 1 + sum(nodes[c] for c in kinds[x][1:alike]) + int(row[-1])
     found, waiting = [], [(a, b)]
     while waiting:
         x, y = waiting.pop()
         found += ((n, y[1][0]) for n in x[1])
-        if len(x[2]) * len(y[2]) > MATCHED_PAIRS:
-            waiting += _wide(x, y)
-            continue
-        best, i, j = _table(x, y, sizes), len(x[2]), len(y[2])
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
+        first, second = ([kind[id(c)] for c in part[2]] for part in (x, y))
+        waiting += ((x[2][i], y[2][j]) for i, j in _aligned(first, second, sizes))
+    return found
+
+
+def _kinds(*roots: list) -> tuple[dict[int, int], list[tuple]]:
+    """The kind of each part by its id, and each kind's tag and kinds of children. Equal trees are of one kind."""
+    kind: dict[int, int] = {}
+    kinds: dict[tuple, int] = {}
+    for root in roots:
+        parts = [root]
+        for part in parts:
+            parts += part[2]
+        for part in reversed(parts):
+            kind[id(part)] = kinds.setdefault((part[0], *(kind[id(c)] for c in part[2])), len(kinds))
+    return kind, list(kinds)
+
+
+def _alike(x: Sequence, y: Sequence) -> int:
+    """How many entries two lists have in common at their start. Equal children there are always best paired."""
+    return next((i for i, (c, d) in enumerate(zip(x, y)) if c != d), min(len(x), len(y)))
+
+
+def _rows(xs: Sequence[int], ys: Sequence[int], sizes: dict[tuple[int, int], int], above: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each start of `xs`, the most nodes that it shares with each start of `ys`; goes on from row `above`."""
+    gains = {x: np.array([sizes.get((x, y), 0) for y in ys], np.int64) for x in set(xs)}
+    row = np.zeros(len(ys) + 1, np.int64) if above is None else above
+    for x in xs:
+        above, row = row, np.zeros_like(row)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains[x]), out=row[1:])
+        yield row
+
+
+def _aligned(xs: list[int], ys: list[int], sizes: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """Places of the children that are paired. Only some rows are kept, and those between are made again."""
+    alike = _alike(xs, ys)
+    found, xs, ys = [(i, i) for i in range(alike)], xs[alike:], ys[alike:]
+    i, j, step = len(xs), len(ys), math.isqrt(len(xs)) + 1
+    if not i or not j:
+        return found
+    kept = [np.zeros(j + 1, np.int64), *islice(_rows(xs, ys, sizes), step - 1, None, step)]
+    while i and j:
+        top = (i - 1) // step
+        rows, top = [kept[top], *_rows(xs[top * step : i], ys, sizes, kept[top])], top * step
+        while i > top and j:
+            row, above = rows[i - top], rows[i - top - 1]
+            if row[j] == above[j]:
                 i -= 1
-            elif best[i][j] == best[i][j - 1]:
+            elif row[j] == row[j - 1]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                waiting.append((x[2][i], y[2][j]))
+                found.append((alike + i, alike + j))
     return found
 
 
-def _wide(x: list, y: list) -> list[tuple[list, list]]:
-    """Pairs of children of two wide nodes: the first of a tag with the first of that tag, and so on."""
-    free: dict[str, list] = {}
-    for d in reversed(y[2]):
-        free.setdefault(d[0], []).append(d)
-    return [(c, free[c[0]].pop()) for c in x[2] if free.get(c[0])]
-
-
-def _table(x: list, y: list, sizes: dict[tuple[int, int], int]) -> list[list[int]]:
-    """Entry [i][j]: the most nodes shared by the first i children of `x` and j of `y`."""
-    if len(x[2]) * len(y[2]) > MATCHED_PAIRS:
-        return [[sum(sizes[id(c), id(d)] for c, d in _wide(x, y))]]
-    best = [[0] * (len(y[2]) + 1)]
-    for c in x[2]:
-        above, row = best[-1], [0]
-        for j, d in enumerate(y[2]):
-            row.append(max(above[j + 1], row[j], above[j] + sizes.get((id(c), id(d)), 0)))
-        best.append(row)
-    return best
-
-
 def slots(root: Node, frame: str | None) -> dict[int, int]:
     """The node of the host's frame page that each node of a page is aligned with."""
     return dict(match(shape(root), unpacked(frame))) if frame else {}
