@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import features, history, metrics, sampling, trees
+from txnrisk.operators import bursts, features, history, metrics, sampling, trees
 from txnrisk.operators.encoding import assemble_features, fit_preprocessor, one_hot_encode, scaler_statistics
 from txnrisk.operators.history import MICROS_PER_DAY, MICROS_PER_HOUR
 from txnrisk.operators.trees import Node, Slot, Tree, TreeModel, shap_frame, shap_values
@@ -52,6 +52,12 @@ def test_partitions_grow_with_rows(spark, monkeypatch):
     assert features.user_timeline(tx).rdd.getNumPartitions() == 30
 
 
+def test_partitions_of_bursts_grow_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 10)
+    tx = _tx(spark, [(i, i % 50, T(2024, 1, 1, i % 24), i) for i in range(300)])
+    assert bursts.payment_bursts(tx).rdd.getNumPartitions() == 30
+
+
 @pytest.mark.parametrize("bucket_us", [MICROS_PER_HOUR, MICROS_PER_DAY])
 def test_busy_accounts_have_the_same_history(spark, bucket_us):
     # Repeated rows, equal times, missing amounts, and accounts on both sides of the limit.
