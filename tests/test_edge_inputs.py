@@ -86,6 +86,24 @@ def test_stream_features_count_each_transaction_once(spark, scratch):
     assert rows == {2: (7, False, 0), 3: (7, False, 1), 4: (7, True, 0)}
 
 
+def test_stream_features_keep_many_accounts_in_few_groups(spark, scratch):
+    landing, folder = os.path.join(scratch, "landing-accounts"), os.path.join(scratch, "features-accounts")
+    # Made-up history for the test: one payment of each account, as high as the account's number.
+    user = F.col("id").alias("user_id")
+    history = spark.range(1, 10_001).select(
+        F.col("id").alias("transaction_id"), user, F.col("id").cast("double").alias("transaction_amount"),
+        F.lit("2026-11-27 12:00:00").cast("timestamp_ntz").alias("timestamp"),
+    )
+    for i in range(2):
+        requests = [request(20_000 * (i + 1) + n, n, user=n) for n in (1, 2, 9)]
+        spark.createDataFrame(requests, SCORING_REQUESTS).coalesce(1).write.parquet(f"{landing}/c{i}")
+        found = run_user_feature_stream(spark, f"{landing}/c*/*.parquet", history, 99.0, folder)
+    means = {r.transaction_id: r.user_avg_amount_history for r in found.collect()}
+    amount = request(1, 1)[3]
+    assert means == {20_000 + n: n for n in (1, 2, 9)} | {40_000 + n: (n + amount) / 2 for n in (1, 2, 9)}
+    assert spark.read.format("statestore").load(f"{folder}/checkpoint").count() <= 4096
+
+
 def test_first_transactions_despite_a_much_repeated_id(spark):
     row = (7, 1.0, "PURCHASE", "RETAIL", "WEB", "US", NOON, 0)
     ids = spark.range(3000).select(F.when(F.col("id") < 2990, 1).otherwise(F.col("id")).alias("transaction_id"))

@@ -9,7 +9,8 @@ before its requests, so later ones never read the history again.  It is updated
 latest known time is flagged late and gets cold-start features, yet still
 joins the history.  `applyInPandasWithState` keeps the state in the
 checkpointed state store, so micro-batch boundaries and restarts never change
-the result.
+the result.  Accounts are dealt out to a fixed number of groups, which Python
+is called for, and the state of a group has an entry for each of its accounts.
 """
 
 from __future__ import annotations
@@ -39,7 +40,14 @@ OUTPUT_SCHEMA = (
     "time_since_last_transaction_user double, transaction_frequency_last_24h_user long, "
     "user_avg_amount_history double, amount_deviation_from_avg double"
 )
-STATE_SCHEMA = "last_us long, n_amt long, sum_amt double, times array<long>"
+# One entry for each account of a group.
+STATE_SCHEMA = (
+    "user_id array<long>, last_us array<long>, n_amt array<long>, sum_amt array<double>, times array<array<long>>"
+)
+SUMMARY_COLUMNS = ("user_id", "h_last_us", "h_n_amt", "h_sum_amt", "h_times")
+# Calling Python costs more than the work on one account, so accounts are dealt out to this many groups.
+# The state of a running stream depends on the number.
+ACCOUNT_GROUPS = 4096
 
 
 def history_summary(transactions: DataFrame, history_end: str | None = None, window_us: int = MICROS_PER_DAY) -> DataFrame:
@@ -68,19 +76,18 @@ def history_summary(transactions: DataFrame, history_end: str | None = None, win
 
 def _advance(fill_mean: float, window_us: int):
     def update(key, batches, state):
-        last_us, n_amt, sum_amt, times = state.get if state.exists else (None, 0, 0.0, [])
-        times = list(times or [])
+        accounts = {user: known for user, *known in zip(*state.get)} if state.exists else {}
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["received_at", "transaction_id"], kind="mergesort")
-        for h in pdf[pdf["is_history"]].itertuples(index=False):
-            last_us, n_amt = int(h.h_last_us), int(h.h_n_amt)
-            sum_amt = 0.0 if pd.isna(h.h_sum_amt) else float(h.h_sum_amt)
-            times = sorted(int(x) for x in h.h_times)
-        pdf = pdf[~pdf["is_history"]]
+        pdf = pd.concat(frames, ignore_index=True)
+        history = pdf[pdf["is_history"]]
+        for user, last_us, n_amt, sum_amt, times in zip(*(history[c].tolist() for c in SUMMARY_COLUMNS)):
+            accounts[user] = last_us, n_amt, 0.0 if pd.isna(sum_amt) else sum_amt, sorted(int(x) for x in times)
+        pdf = pdf[~pdf["is_history"]].sort_values(["received_at", "transaction_id"], kind="mergesort")
         out = []
         for r in pdf.itertuples(index=False):
+            last_us, n_amt, sum_amt, times = accounts.get(r.user_id, (None, 0, 0.0, []))
             t = int(r.event_us)
             amt = None if pd.isna(r.transaction_amount) else float(r.transaction_amount)
             late = last_us is not None and t < last_us
@@ -99,7 +106,8 @@ def _advance(fill_mean: float, window_us: int):
                 n_amt += 1
                 sum_amt += amt
             del times[: bisect_right(times, last_us - window_us)]
-        state.update((last_us, n_amt, sum_amt, times))
+            accounts[int(r.user_id)] = last_us, n_amt, sum_amt, times
+        state.update(tuple(map(list, zip(*((user, *known) for user, known in accounts.items())))))
         if out:
             yield pd.DataFrame(
                 out,
@@ -132,7 +140,11 @@ def user_feature_stream(requests: DataFrame, summary: DataFrame, fill_mean: floa
         {"is_history": F.lit(True), "transaction_id": F.lit(0).cast("long"), "event_us": F.lit(0).cast("long")}
     )
     fresh = parsed.withColumns({"is_history": F.lit(False), "h_last_us": F.lit(0).cast("long"), "h_n_amt": F.lit(0).cast("long")})
-    return fresh.unionByName(known, allowMissingColumns=True).groupBy("user_id").applyInPandasWithState(
+    arriving = fresh.unionByName(known, allowMissingColumns=True).select(
+        "transaction_id", "event_time", "event_us", "transaction_amount", "received_at", "is_history", *SUMMARY_COLUMNS,
+        F.pmod(F.xxhash64("user_id"), F.lit(ACCOUNT_GROUPS)).alias("account_group"),
+    )
+    return arriving.groupBy("account_group").applyInPandasWithState(
         _advance(float(fill_mean), window_us),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
