@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.config import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
+from txnrisk.operators import history
 from txnrisk.operators.features import build_feature_table_full
 from txnrisk.operators.trees import predict
 from txnrisk.plans import jobs, landing, monitoring, scoring
@@ -61,6 +62,15 @@ def test_drift_of_equal_and_empty_tables(spark, sf0001):
     assert len(nothing) == 11 and all(r["drift"] is None and r["request_values"] == 0 for r in nothing)
 
 
+def test_landed_rows_are_cut_into_partitions_by_their_number(spark, sf0001, monkeypatch):
+    lines, stored = jobs.ingest_transaction_csv(spark, sf0001), read_table(spark, sf0001, "transactions")
+    few = landing.add_landed(stored, lines)
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100)
+    many = landing.add_landed(stored, lines)
+    assert many.rdd.getNumPartitions() == -(-(stored.count() + lines.count()) // 100)
+    assert many.count() == few.count() and many.exceptAll(few).isEmpty()
+
+
 def test_loading_landed_files_again_changes_nothing(spark, sf0001):
     once = jobs.load_landed_transactions(spark, sf0001)
     lines = jobs.ingest_transaction_csv(spark, sf0001)

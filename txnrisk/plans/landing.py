@@ -9,6 +9,7 @@ from txnrisk.config import TRANSACTION_COLUMNS
 from txnrisk.functions import ratio_or_zero
 from txnrisk.operators import metrics
 from txnrisk.operators.features import feature_columns, history_frame
+from txnrisk.operators.history import partitions_for
 from txnrisk.operators.trees import TreeModel, predict
 from txnrisk.sources.csv_files import INGEST_TRANSACTION_CSV_SQL
 
@@ -18,8 +19,8 @@ def add_landed(transactions: DataFrame, ingested: DataFrame) -> DataFrame:
 
     A stored row wins over landed lines of its id; among landed lines the
     first by file name and line number does, so loading files twice, or in
-    another order, changes nothing.  One aggregation on the id decides both,
-    and combines repeats before the shuffle.
+    another order, changes nothing.  One aggregation on the id decides both;
+    its partitions grow in number with the rows, not in size.
     """
     content = F.struct(*[c for c in TRANSACTION_COLUMNS if c != "transaction_id"], "origin").alias("content")
     stored_rows = transactions.withColumn("origin", F.lit("history")).select(
@@ -29,7 +30,9 @@ def add_landed(transactions: DataFrame, ingested: DataFrame) -> DataFrame:
     landed = ingested.filter(F.col("status") == "ok").withColumn("origin", F.lit("landed")).select(
         "transaction_id", content, F.struct(F.lit(1).alias("source"), "file_name", "line_no").alias("place")
     )
-    first = stored_rows.unionByName(landed).groupBy("transaction_id").agg(F.min_by("content", "place").alias("content"))
+    partitions = partitions_for(transactions.sparkSession, transactions.count() + ingested.count())
+    rows = stored_rows.unionByName(landed).repartition(partitions, "transaction_id")
+    first = rows.groupBy("transaction_id").agg(F.min_by("content", "place").alias("content"))
     return first.select("transaction_id", "content.*")
 
 
